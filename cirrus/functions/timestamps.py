@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Local time, a space, then the zone offset as a sign and four digits (hhmm).
 READING_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS Z"
-# The same layout as a full-match pattern; Spark's parser alone would also take
-# fewer fraction digits, so the layout is checked first.
-READING_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3} [+-]\d{4}$"
+# Length of a text in that layout.  Spark's parser alone would also take fewer
+# fraction digits; with the length fixed every field must have its full width.
+READING_LENGTH = 29
 
 
 def to_utc_wall_clock(instant: Column) -> Column:
@@ -21,7 +21,7 @@ def to_utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
-def parse_utc(text: Column | str, fmt: str = READING_FORMAT, pattern: str | None = READING_PATTERN) -> Column:
+def parse_utc(text: Column | str, fmt: str = READING_FORMAT, length: int | None = READING_LENGTH) -> Column:
     """Parse local time with offset into UTC wall clock; anything else gives null.
 
     ``2020-01-01 00:00:00.000 +0100`` becomes ``2019-12-31 23:00:00``.  Impossible dates,
@@ -29,15 +29,15 @@ def parse_utc(text: Column | str, fmt: str = READING_FORMAT, pattern: str | None
     """
     c = F.col(text) if isinstance(text, str) else text
     parsed = to_utc_wall_clock(F.try_to_timestamp(c, F.lit(fmt)))
-    if pattern is None:
+    if length is None:
         return parsed
-    return F.when(c.rlike(pattern), parsed)
+    return F.when(F.length(c) == F.lit(length), parsed)
 
 
-def parse_utc_strict(text: Column | str, fmt: str = READING_FORMAT, pattern: str | None = READING_PATTERN) -> Column:
+def parse_utc_strict(text: Column | str, fmt: str = READING_FORMAT, length: int | None = READING_LENGTH) -> Column:
     """Like :func:`parse_utc`, but a non-null text that does not parse raises an error."""
     c = F.col(text) if isinstance(text, str) else text
-    parsed = parse_utc(c, fmt, pattern)
+    parsed = parse_utc(c, fmt, length)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparseable reading time: "), c)),

@@ -68,7 +68,9 @@ WIND_SQL = """CASE WHEN wind_speed_kmh IS NULL THEN 'Violent Storm'
 
 def cleaned_sql(source: str = "observations") -> str:
     """CTEs ``n`` (normalised), ``med``, ``mo`` and ``cleaned`` over ``source``."""
-    fills = ", ".join(f"coalesce(n.{m}, med.{m}) AS {m}" for m in MEASURES)
+    def fill(m: str) -> str:
+        return f"coalesce(n.{m}, med.{m}) AS {m}"
+
     return f"""
 n AS (
   SELECT obs_id, {STATION} AS station_code, {OBSERVED} AS formatted_date, summary, {PRECIP} AS precip_type,
@@ -79,8 +81,9 @@ mo AS ({mode_sql('n', 'station_code')}),
 filled AS (
   SELECT n.obs_id, n.station_code, n.formatted_date, n.summary,
          coalesce(n.precip_type, mo.precip_type) AS precip_type,
-         {fills},
-         n.wind_bearing_deg, n.daily_summary, n.source_file, n.received_at
+         {fill('temperature_c')}, {fill('apparent_temperature_c')}, {fill('humidity')},
+         {fill('wind_speed_kmh')}, n.wind_bearing_deg, {fill('visibility_km')}, {fill('pressure_millibars')},
+         n.daily_summary, n.source_file, n.received_at
   FROM n LEFT JOIN med USING (station_code) LEFT JOIN mo USING (station_code)),
 cleaned AS (SELECT *, {WIND_SQL} AS wind_strength FROM filled)"""
 

@@ -8,6 +8,11 @@ and sorted inside each partition.  A small aggregate counts rows per (partition,
 prefix sums over the partitions give each slice its starting position, and each row adds
 its offset inside the slice.  The only data that meets in one place is one row per
 (partition, group), at most partitions + groups rows.
+
+The tagged rows are checkpointed (written to the shared checkpoint folder) before they
+are counted and joined: range bounds are sampled from the input, and an input that
+comes out of a shuffle has no fixed row order, so two recomputations could cut the
+ranges differently.  The checkpoint fixes one cut and also survives lost executors.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrus.runtime import checkpoint_root
+
 
 def number_rows(
     df: DataFrame,
@@ -36,6 +43,8 @@ def number_rows(
     sort = [F.col(k).asc_nulls_last() for k in keys] + list(order)
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
     slices = tagged.groupBy("_pid", *keys).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")
     )

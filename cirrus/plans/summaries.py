@@ -204,3 +204,11 @@ s AS (SELECT station_code, min(formatted_date) AS lo, max(formatted_date) AS hi
 cal AS (SELECT station_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS formatted_date FROM s)
 SELECT cal.station_code, cal.formatted_date, d.* EXCLUDE (station_code, formatted_date)
 FROM cal LEFT JOIN d USING (station_code, formatted_date)"""
+
+
+DAILY_WEATHER_GAP_FILLED_DEDUP_SQL = f"""WITH {q.cleaned_sql('(SELECT DISTINCT * FROM observations)')},
+d AS ({q.daily_sql()}),
+s AS (SELECT station_code, min(formatted_date) AS lo, max(formatted_date) AS hi FROM d GROUP BY 1),
+cal AS (SELECT station_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS formatted_date FROM s)
+SELECT cal.station_code, cal.formatted_date, d.* EXCLUDE (station_code, formatted_date)
+FROM cal LEFT JOIN d USING (station_code, formatted_date)"""

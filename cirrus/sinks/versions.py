@@ -77,16 +77,23 @@ class VersionedFolder:
             reader = reader.schema(schema)
         return reader.load(paths)
 
-    def _next(self, kind: str) -> str:
+    def _next(self, kind: str, token: str | None = None) -> str:
         versions = self.committed()
         seq = (versions[-1].seq + 1) if versions else 1
-        return f"{self.root}/v{seq:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/v{seq:010d}-{kind}-{token or uuid.uuid4().hex[:12]}"
 
-    def write(self, df: DataFrame, kind: str = "base") -> str:
-        """Commit ``df`` as a new version (``base`` replaces, ``delta`` appends)."""
+    def has_token(self, token: str) -> bool:
+        """True when a committed version was written with ``token`` (e.g. a batch id)."""
+        return any(v.path.rstrip("/").endswith(f"-{token}") for v in self.committed())
+
+    def write(self, df: DataFrame, kind: str = "base", token: str | None = None) -> str:
+        """Commit ``df`` as a new version (``base`` replaces, ``delta`` appends).
+
+        ``token`` (hexadecimal) names the version, so a replayed write can be detected.
+        """
         if kind not in ("base", "delta"):
             raise ValueError(kind)
-        path = self._next(kind)
+        path = self._next(kind, token)
         df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(path)
         return path
 

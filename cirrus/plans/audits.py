@@ -199,3 +199,17 @@ def approx_median_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
         "obs_id", "station_code", "formatted_date", "precip_type", *MEASURES, "wind_strength"
     )
 
+
+
+def learned_precip_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain or snow predicted for each timed reading from its measurements and time."""
+    from cirrus.models.fills import predict_precip
+
+    return predict_precip(_obs(spark, data_dir))
+
+
+def learned_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air temperature predicted for each timed reading from the other measurements."""
+    from cirrus.models.fills import predict_temperature
+
+    return predict_temperature(_obs(spark, data_dir))

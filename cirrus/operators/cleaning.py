@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cirrus.functions.text import nan_to_null, null_token, station_key
 from cirrus.functions.timestamps import parse_utc, parse_utc_strict
 from cirrus.operators.joins import join_small
-from cirrus.operators.stats import exact_medians, modes
+from cirrus.operators.stats import exact_medians, medians_and_modes, modes
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,17 +88,7 @@ def fill_statistics(
 ) -> DataFrame:
     """One row per group: the exact median of each numeric column and the mode of each
     category column, under their own names."""
-    keys = list(keys)
-    stats = exact_medians(df, median_columns, keys) if median_columns else None
-    for c in mode_columns:
-        m = modes(df, c, keys).drop("mode_count")
-        if stats is None:
-            stats = m
-        elif keys:
-            stats = stats.join(m, keys, "full")
-        else:
-            stats = stats.crossJoin(m)
-    return stats
+    return medians_and_modes(df, median_columns, mode_columns, keys)
 
 
 def fill_missing(

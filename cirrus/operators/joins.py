@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cirrus.runtime import checkpoint_root
+
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -35,12 +37,14 @@ def join_small(
 ) -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting it only when its measured size allows.
 
-    ``small`` is cached and counted first; its rows times the width of its schema must
-    stay under ``max_bytes`` (the session's broadcast threshold by default).  Beyond
+    ``small`` is checkpointed first (written once to the shared checkpoint folder, which
+    also cuts its lineage) and counted; its rows times the width of its schema must stay
+    under ``max_bytes`` (the session's broadcast threshold by default).  Beyond
     that the join is left to a shuffle, where adaptive execution splits skewed keys.
     With no join keys ``small`` must hold at most one row and is cross-joined.
     """
-    small = small.cache()
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
     rows = small.count()
     if not on:
         if rows > 1:

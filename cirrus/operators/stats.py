@@ -98,6 +98,49 @@ def modes(df: DataFrame, column: str, keys: Sequence[str] = (), count_name: str
     )
 
 
+def medians_and_modes(
+    df: DataFrame, median_columns: Sequence[str], mode_columns: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group: exact medians of ``median_columns`` and modes of ``mode_columns``.
+
+    The per-value counts of the categories are unioned with the per-measure medians and
+    a single aggregate per group picks every statistic, so the whole table costs one
+    final shuffle on the group keys instead of one per statistic and a join.
+    """
+    keys = list(keys)
+    medians = medians_from_counts(value_counts(df, median_columns, keys), keys) if median_columns else None
+    parts = []
+    if medians is not None:
+        parts.append(
+            medians.select(
+                *keys, _M, F.col("median").alias("_median"), F.lit(None).cast("string").alias("_text"),
+                F.lit(None).cast("bigint").alias(_N),
+            )
+        )
+    for c in mode_columns:
+        counts = df.groupBy(*keys, c).agg(F.count(F.lit(1)).alias(_N))
+        parts.append(
+            counts.select(
+                *keys, F.lit(c).alias(_M), F.lit(None).cast("double").alias("_median"),
+                F.col(c).cast("string").alias("_text"), _N,
+            )
+        )
+    longform = parts[0]
+    for p in parts[1:]:
+        longform = longform.unionByName(p)
+    aggs = [F.max(F.when(F.col(_M) == F.lit(c), F.col("_median"))).alias(c) for c in median_columns]
+    aggs += [
+        F.min(
+            F.when(
+                (F.col(_M) == F.lit(c)) & F.col("_text").isNotNull(),
+                F.struct((-F.col(_N)).alias("neg"), F.col("_text").alias("v")),
+            )
+        )["v"].alias(c)
+        for c in mode_columns
+    ]
+    return longform.groupBy(*keys).agg(*aggs) if keys else longform.agg(*aggs)
+
+
 def approx_medians(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), accuracy: int = 10000
 ) -> DataFrame:

@@ -62,7 +62,10 @@ class TargetTable:
         now = to_utc_wall_clock(F.current_timestamp())
         if latest is None:
             return now
-        floor = F.timestamp_add("MICROSECOND", F.lit(1), F.lit(latest).cast("timestamp_ntz"))
+        # The previous load time travels as text: a datetime literal would be read in the
+        # session time zone, a text cast to timestamp_ntz is read as written.
+        text = latest.isoformat(sep=" ") if hasattr(latest, "isoformat") else str(latest)
+        floor = F.timestamp_add("MICROSECOND", F.lit(1), F.lit(text).cast("timestamp_ntz"))
         return F.greatest(now, floor)
 
     def append_with_ids(self, rows: DataFrame, order: Sequence[str], loaded_at: str | None = None) -> DataFrame:

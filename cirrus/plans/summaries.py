@@ -212,3 +212,28 @@ s AS (SELECT station_code, min(formatted_date) AS lo, max(formatted_date) AS hi
 cal AS (SELECT station_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS formatted_date FROM s)
 SELECT cal.station_code, cal.formatted_date, d.* EXCLUDE (station_code, formatted_date)
 FROM cal LEFT JOIN d USING (station_code, formatted_date)"""
+
+
+def daily_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: lowest and highest plausible stored temperature.
+
+    Readings outside [-80, 80] degrees are sensor faults; they are left out of the
+    extremes and counted in ``fault_readings``.  Null and NaN are skipped.
+    """
+    t = F.col("temperature_c")
+    plausible = F.when((t >= -80.0) & (t <= 80.0), t)
+    return _timed(spark, data_dir).groupBy("station_code", F.to_date("observed_at").alias("formatted_date")).agg(
+        F.count(plausible).alias("readings"),
+        F.min(plausible).alias("min_temperature_c"),
+        F.max(plausible).alias("max_temperature_c"),
+        F.count_if((t < -80.0) | (t > 80.0)).alias("fault_readings"),
+    )
+
+
+DAILY_TEMPERATURE_EXTREMES_SQL = f"""
+SELECT station_code, CAST(observed_at AS DATE) AS formatted_date,
+       count(*) FILTER (WHERE temperature_c BETWEEN -80 AND 80) AS readings,
+       min(temperature_c) FILTER (WHERE temperature_c BETWEEN -80 AND 80) AS min_temperature_c,
+       max(temperature_c) FILTER (WHERE temperature_c BETWEEN -80 AND 80) AS max_temperature_c,
+       count(*) FILTER (WHERE temperature_c < -80 OR temperature_c > 80) AS fault_readings
+FROM ({q.KEYED}) WHERE observed_at IS NOT NULL GROUP BY ALL"""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from cirrus.functions.timestamps import to_utc_wall_clock
 from cirrus.operators.ordering import number_rows
+from cirrus.runtime import checkpoint_root
 from cirrus.sinks.versions import VersionedFolder
 
 
@@ -114,6 +115,9 @@ class TargetTable:
         current = self.read()
         top, latest = self._high_water(loaded_at)
         keys = list(keys)
+        # The new rows feed three branches; materialise them once (and cut their lineage).
+        checkpoint_root(self.spark)
+        rows = rows.checkpoint(eager=True)
         run_time = self._run_time(latest)
         existing = current.groupBy(*keys).agg(F.min(self.id_column).alias("_id"))
         new_keys = rows.select(*keys).distinct()

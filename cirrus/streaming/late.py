@@ -11,7 +11,6 @@ a record inside an open day are counted once.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,54 +33,52 @@ STATE_SCHEMA = (
 )
 _DAY_FIELDS = ("day", "ids", "n", "st", "ct", "sh", "ch", "sw", "cw")
 _DAY_US = 86_400_000_000
-_EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _us(ts) -> int:
-    return int((pd.Timestamp(ts).to_pydatetime() - _EPOCH) / dt.timedelta(microseconds=1))
+def _close_days(allowance_us: int):
+    """State function: split late readings off, fold the rest into open days, close days.
 
+    Works on whole pandas batches; Python only loops over a station's open days.
+    """
+    columns = [f.split()[0] for f in OUTPUT_SCHEMA.split(", ")]
 
-def _close_days(allowance_us: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         station = key[0]
-        if state.exists:
-            max_us, days = state.get
-            days = {d[0]: dict(zip(_DAY_FIELDS, d)) for d in (days or [])}
-        else:
-            max_us, days = None, {}
+        max_us, days = state.get if state.exists else (None, [])
+        open_days = {d[0]: dict(zip(_DAY_FIELDS, d)) for d in (days or [])}
         watermark = None if max_us is None else max_us - allowance_us
-        out = []
+        pdf = pd.concat(list(batches), ignore_index=True)
+        us = pdf["observed_at"].astype("datetime64[us]").astype("int64")
+        late_mask = (us < watermark) if watermark is not None else pd.Series(False, index=pdf.index)
+        late = pdf[late_mask]
+        fresh = pdf[~late_mask].assign(_day=pd.to_datetime(pdf.loc[~late_mask, "observed_at"]).dt.date)
         newest = max_us
-        for pdf in batches:
-            for obs_id, ts, t, h, w, rec in zip(
-                pdf["obs_id"], pdf["observed_at"], pdf["temperature_c"], pdf["humidity"],
-                pdf["wind_speed_kmh"], pdf["received_at"],
-            ):
-                us = _us(ts)
-                if watermark is not None and us < watermark:
-                    out.append(("late", station, None, None, None, None, None, int(obs_id), ts, rec))
-                    continue
-                newest = us if newest is None else max(newest, us)
-                day = (_EPOCH + dt.timedelta(microseconds=us)).date()
-                acc = days.setdefault(day, {"day": day, "ids": [], "n": 0, "st": 0.0, "ct": 0, "sh": 0.0,
-                                            "ch": 0, "sw": 0.0, "cw": 0})
-                if int(obs_id) in set(acc["ids"]):
-                    continue
-                acc["ids"] = list(acc["ids"]) + [int(obs_id)]
-                acc["n"] += 1
-                for v, s, c in ((t, "st", "ct"), (h, "sh", "ch"), (w, "sw", "cw")):
-                    if v is not None and not pd.isna(v):
-                        acc[s] += float(v)
-                        acc[c] += 1
+        if len(fresh):
+            batch_max = int(us[~late_mask].max())
+            newest = batch_max if max_us is None else max(max_us, batch_max)
+        for day, grp in fresh.groupby("_day"):
+            acc = open_days.setdefault(day, {"day": day, "ids": [], "n": 0, "st": 0.0, "ct": 0, "sh": 0.0,
+                                             "ch": 0, "sw": 0.0, "cw": 0})
+            seen = set(acc["ids"])
+            grp = grp.drop_duplicates("obs_id")
+            grp = grp[~grp["obs_id"].isin(seen)]
+            acc["ids"] = list(acc["ids"]) + [int(i) for i in grp["obs_id"]]
+            acc["n"] += len(grp)
+            for col, s_, c_ in (("temperature_c", "st", "ct"), ("humidity", "sh", "ch"), ("wind_speed_kmh", "sw", "cw")):
+                vals = grp[col].dropna()
+                acc[s_] += float(vals.sum())
+                acc[c_] += int(len(vals))
+        out = [("late", station, None, None, None, None, None, int(i), t, r)
+               for i, t, r in zip(late["obs_id"], late["observed_at"], late["received_at"])]
         limit = None if newest is None else newest - allowance_us
-        for day in sorted(days):
-            end_us = _us(pd.Timestamp(day)) + _DAY_US
+        for day in sorted(open_days):
+            end_us = int(pd.Timestamp(day).value // 1000) + _DAY_US
             if limit is not None and end_us <= limit:
-                a = days.pop(day)
-                mean = [a[s] / a[c] if a[c] else None for s, c in (("st", "ct"), ("sh", "ch"), ("sw", "cw"))]
+                a = open_days.pop(day)
+                mean = [a[s_] / a[c_] if a[c_] else None for s_, c_ in (("st", "ct"), ("sh", "ch"), ("sw", "cw"))]
                 out.append(("daily", station, day, a["n"], *mean, None, None, None))
-        state.update((newest, [tuple(d[f] for f in _DAY_FIELDS) for d in days.values()]))
-        yield pd.DataFrame(out, columns=[f.split()[0] for f in OUTPUT_SCHEMA.split(", ")])
+        state.update((newest, [tuple(d[f] for f in _DAY_FIELDS) for d in open_days.values()]))
+        yield pd.DataFrame(out, columns=columns)
 
     return step
 

@@ -37,3 +37,28 @@ def test_daily_means_across_restart(spark):
     got = {str(r["formatted_date"]): (r["readings"], r["avg_temperature_c"])
            for r in VersionedFolder(spark, f"{root}/out").read().collect()}
     assert got == {"2019-12-31": (1, 1.0), "2020-01-01": (2, 1.0), "2020-01-03": (2, 3.0)}
+
+
+def test_late_readings_are_diverted_and_days_close_once(spark):
+    from cirrus.streaming.late import late_data_daily_means
+    from tests.fixtures import reading
+
+    root = tempfile.mkdtemp(prefix="cirrus-late-")
+    landing = os.path.join(root, "landing")
+
+    def run():
+        late_data_daily_means(observation_stream(spark, landing), f"{root}/daily", f"{root}/late",
+                              f"{root}/ckpt", allowance_hours=48)
+
+    drop(spark, [reading(1, "2020-01-01 12:00:00.000 +0000", "rain", 1.0, 0.0, 0.5, 1.0, 1.0, 1.0),
+                 reading(2, "2020-01-05 12:00:00.000 +0000", "rain", 5.0, 0.0, 0.5, 1.0, 1.0, 1.0)], f"{landing}/d1")
+    run()
+    drop(spark, [reading(3, "2020-01-01 18:00:00.000 +0000", "rain", 9.0, 0.0, 0.5, 1.0, 1.0, 1.0),
+                 reading(2, "2020-01-05 12:00:00.000 +0000", "rain", 5.0, 0.0, 0.5, 1.0, 1.0, 1.0),
+                 reading(4, "2020-01-09 12:00:00.000 +0000", "rain", 7.0, 0.0, 0.5, 1.0, 1.0, 1.0)], f"{landing}/d2")
+    run()
+    daily = {str(r["formatted_date"]): (r["readings"], r["avg_temperature_c"])
+             for r in VersionedFolder(spark, f"{root}/daily").read().collect()}
+    late = [r["obs_id"] for r in VersionedFolder(spark, f"{root}/late").read().collect()]
+    assert daily == {"2020-01-01": (1, 1.0), "2020-01-05": (1, 5.0)}
+    assert late == [3]

@@ -103,42 +103,43 @@ def medians_and_modes(
 ) -> DataFrame:
     """One row per group: exact medians of ``median_columns`` and modes of ``mode_columns``.
 
-    The per-value counts of the categories are unioned with the per-measure medians and
-    a single aggregate per group picks every statistic, so the whole table costs one
-    final shuffle on the group keys instead of one per statistic and a join.
+    A single pass counts rows per (group, column, value) for numbers and categories
+    alike (one scan, one partially aggregated shuffle).  The numeric histograms go
+    through the running-count window; the category counts go straight to the final
+    per-group aggregate, which picks every statistic at once.
     """
     keys = list(keys)
-    medians = medians_from_counts(value_counts(df, median_columns, keys), keys) if median_columns else None
+    text = "_text"
+    items = [
+        F.struct(F.lit(c).alias(_M), nan_to_null(c).alias(_V), F.lit(None).cast("string").alias(text))
+        for c in median_columns
+    ] + [
+        F.struct(F.lit(c).alias(_M), F.lit(None).cast("double").alias(_V), F.col(c).cast("string").alias(text))
+        for c in mode_columns
+    ]
+    longform = df.select(*keys, F.inline(F.array(*items)))
+    counts = longform.groupBy(*keys, _M, _V, text).agg(F.count(F.lit(1)).alias(_N))
     parts = []
-    if medians is not None:
-        parts.append(
-            medians.select(
-                *keys, _M, F.col("median").alias("_median"), F.lit(None).cast("string").alias("_text"),
-                F.lit(None).cast("bigint").alias(_N),
-            )
-        )
-    for c in mode_columns:
-        counts = df.groupBy(*keys, c).agg(F.count(F.lit(1)).alias(_N))
-        parts.append(
-            counts.select(
-                *keys, F.lit(c).alias(_M), F.lit(None).cast("double").alias("_median"),
-                F.col(c).cast("string").alias("_text"), _N,
-            )
-        )
-    longform = parts[0]
-    for p in parts[1:]:
-        longform = longform.unionByName(p)
-    aggs = [F.max(F.when(F.col(_M) == F.lit(c), F.col("_median"))).alias(c) for c in median_columns]
+    if median_columns:
+        numeric = counts.where(F.col(_M).isin(*median_columns)).drop(text)
+        medians = medians_from_counts(numeric, keys)
+        parts.append(medians.select(*keys, _M, F.col("median"), F.lit(None).cast("string").alias(text),
+                                    F.lit(None).cast("bigint").alias(_N)))
+    if mode_columns:
+        categories = counts.where(F.col(_M).isin(*mode_columns))
+        parts.append(categories.select(*keys, _M, F.lit(None).cast("double").alias("median"), text, _N))
+    stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    aggs = [F.max(F.when(F.col(_M) == F.lit(c), F.col("median"))).alias(c) for c in median_columns]
     aggs += [
         F.min(
             F.when(
-                (F.col(_M) == F.lit(c)) & F.col("_text").isNotNull(),
-                F.struct((-F.col(_N)).alias("neg"), F.col("_text").alias("v")),
+                (F.col(_M) == F.lit(c)) & F.col(text).isNotNull(),
+                F.struct((-F.col(_N)).alias("neg"), F.col(text).alias("v")),
             )
         )["v"].alias(c)
         for c in mode_columns
     ]
-    return longform.groupBy(*keys).agg(*aggs) if keys else longform.agg(*aggs)
+    return stacked.groupBy(*keys).agg(*aggs) if keys else stacked.agg(*aggs)
 
 
 def approx_medians(

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.schema import NULL_TOKENS
+from cirrus.operators.cleaning import rename_columns
+from cirrus.schema import CSV_COLUMNS, CSV_HEADER, CSV_NUMERIC, NULL_TOKENS
 
 READ_OPTIONS = {
     "header": "true",
@@ -57,3 +58,19 @@ def read_csv_inferred(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> Dat
     text = null_tokens(spark.read.options(**READ_OPTIONS).csv(path), tokens).cache()
     types = infer_types(text)
     return text.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+
+
+def read_weather_csv(spark: SparkSession, path: str, station_code: str) -> DataFrame:
+    """Readings from headered weather CSV files (``Formatted Date``, ``Precip Type``,
+    ``Temperature (C)``, ...) as the cleaning job expects them.
+
+    Columns are renamed by header name (absent ones are skipped, unknown ones pass
+    through), the missing-value tokens become null and the measures become doubles.
+    Such files carry no station, so ``station_code`` names the series they belong to.
+    """
+    text = null_tokens(spark.read.options(**READ_OPTIONS).csv(path))
+    renamed = rename_columns(text, dict(zip(CSV_HEADER, CSV_COLUMNS)))
+    typed = renamed.withColumns(
+        {c: F.col(c).try_cast("double") for c in CSV_NUMERIC if c in renamed.columns}
+    )
+    return typed.withColumn("station_code", F.lit(station_code))

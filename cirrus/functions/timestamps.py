@@ -21,14 +21,32 @@ def to_utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+_OFFSET_LETTERS = set("ZXxOVz")
+
+
+def has_offset(fmt: str) -> bool:
+    """True when a datetime pattern carries a zone or offset field."""
+    quoted = False
+    for ch in fmt:
+        if ch == "'":
+            quoted = not quoted
+        elif not quoted and ch in _OFFSET_LETTERS:
+            return True
+    return False
+
+
 def parse_utc(text: Column | str, fmt: str = READING_FORMAT, length: int | None = READING_LENGTH) -> Column:
     """Parse local time with offset into UTC wall clock; anything else gives null.
 
     ``2020-01-01 00:00:00.000 +0100`` becomes ``2019-12-31 23:00:00``.  Impossible dates,
-    other layouts and null give null, without raising under ANSI mode.
+    other layouts and null give null, without raising under ANSI mode.  A ``fmt``
+    without an offset field reads the text as UTC, whatever the session time zone.
     """
     c = F.col(text) if isinstance(text, str) else text
-    parsed = to_utc_wall_clock(F.try_to_timestamp(c, F.lit(fmt)))
+    if has_offset(fmt):
+        parsed = to_utc_wall_clock(F.try_to_timestamp(c, F.lit(fmt)))
+    else:
+        parsed = to_utc_wall_clock(F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(fmt + " Z")))
     if length is None:
         return parsed
     return F.when(F.length(c) == F.lit(length), parsed)

@@ -119,6 +119,17 @@ def _line_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(buf, columns=cols)
 
 
+def archive_files(spark, folder: str) -> DataFrame:
+    """Zip deliveries stored as ``*.zip`` files under ``folder``, in the archive table's
+    columns (``archive_name``, ``landed_at``, ``content``).  A missing folder raises."""
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return raw.select(
+        F.element_at(F.split("path", "/"), -1).alias("archive_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        "content",
+    )
+
+
 def spread_archives(archives: DataFrame, per_task: int = ARCHIVES_PER_TASK) -> DataFrame:
     """Spread archives over tasks so that each task unpacks a bounded number of them.
 

@@ -87,3 +87,14 @@ def test_unreadable_archive_fails(spark):
     bad = spark.createDataFrame([("x.zip", b"not a zip")], "archive_name string, content binary")
     with pytest.raises(Exception, match="cannot open archive"):
         archive_members(bad).collect()
+
+
+def test_zip_folder_reader(spark, tmp_path):
+    from cirrus.sources.archives import archive_files
+
+    (tmp_path / "one.zip").write_bytes(make_zip({"WS0000003/2020-03.csv": member_text(
+        ["2020-03-01 00:00:00.000 +0000,Clear,rain,5,4,0.5,3,90,10,1010,x"])}))
+    rows = ingest_archives(archive_files(spark, str(tmp_path))).collect()
+    assert [(r["archive_name"], r["line"], r["temperature_c"]) for r in rows] == [("one.zip", 2, 5.0)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        archive_files(spark, str(tmp_path / "missing")).collect()

@@ -57,3 +57,13 @@ def test_strict_parse_raises(spark):
     bad = spark.createDataFrame([("junk",)], "d string")
     with pytest.raises(Exception):
         bad.select(parse_utc_strict("d")).collect()
+
+
+def test_layout_without_offset_reads_as_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([("2020-01-01 00:30",), ("2020-02-30 00:00",)], "d string")
+        got = [r[0] for r in df.select(parse_utc("d", "yyyy-MM-dd HH:mm", None)).collect()]
+        assert got == [dt.datetime(2020, 1, 1, 0, 30), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

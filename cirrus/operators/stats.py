@@ -1,12 +1,15 @@
 """Exact and approximate per-group statistics used to fill missing values.
 
-Exact medians are computed from a distributed histogram instead of one buffer per group:
-the rows are first counted per (group, measure, value), which a map-side partial
-aggregate collapses to the distinct values, and the shuffle spreads even a hot group
-over many tasks by value.  Only the distinct values of one group and measure then meet
-in one task, ordered by value, to find the middle ranks from running counts.  That set
-is bounded by the measurement resolution, not by the number of rows, and the window
-that walks it spills to disk when it must.
+Two exact plans give the same results.  With few input partitions Spark's built-in
+``median`` and ``mode`` run as one aggregate: each group's buffer is the map of its
+distinct values to counts, and all map partitions' buffers of a group are merged in
+one task.  That merge grows with partitions x distinct values, so for large inputs a
+station holding a third of all rows would be one long task.  There the distributed
+histogram takes over: rows are counted per (group, measure, value) with a map-side
+partial aggregate, the shuffle spreads even a hot group over many tasks by value, and
+only the distinct values of one group and measure meet in a window that finds the
+middle ranks from running counts.  That set is bounded by the measurement resolution,
+not by the number of rows, and the window spills to disk when it must.
 """
 
 from __future__ import annotations
@@ -18,6 +21,11 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.text import nan_to_null
 
+# Above this many input partitions the per-group merge of Spark's built-in exact
+# median (map partitions x distinct values in one task per group) is replaced by the
+# distributed histogram.
+MERGE_PARTITION_LIMIT = 1000
+
 _M = "_measure"
 _V = "_value"
 _N = "_count"
@@ -72,8 +80,41 @@ def widen(longform: DataFrame, keys: Sequence[str], columns: Sequence[str], valu
     return longform.agg(*aggs)
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def use_histogram(df: DataFrame, strategy: str = "auto") -> bool:
+    """Whether exact statistics should use the distributed histogram.
+
+    ``auto`` picks it when the input has more than ``MERGE_PARTITION_LIMIT`` partitions
+    (``spark.cirrus.stats.mergePartitionLimit`` overrides the limit); ``histogram`` and
+    ``merge`` force one plan.
+    """
+    if strategy not in ("auto", "histogram", "merge"):
+        raise ValueError(f"unknown statistics strategy: {strategy}")
+    if strategy != "auto":
+        return strategy == "histogram"
+    limit = int(df.sparkSession.conf.get("spark.cirrus.stats.mergePartitionLimit", str(MERGE_PARTITION_LIMIT)))
+    return df.rdd.getNumPartitions() > limit
+
+
+def merged_statistics(
+    df: DataFrame, median_columns: Sequence[str], mode_columns: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Exact medians and modes with Spark's built-in aggregates, in one aggregate.
+
+    Each group's buffer holds its distinct values with counts; the partial buffers of
+    all map partitions are merged in one task per group.
+    """
+    keys = list(keys)
+    aggs = [F.median(nan_to_null(c)).alias(c) for c in median_columns]
+    aggs += [F.mode(F.col(c), deterministic=True).alias(c) for c in mode_columns]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def exact_medians(
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), strategy: str = "auto"
+) -> DataFrame:
     """One row per group with the exact median of each column (null and NaN skipped)."""
+    if not use_histogram(df, strategy):
+        return merged_statistics(df, columns, (), keys)
     counts = value_counts(df, columns, keys)
     return widen(medians_from_counts(counts, keys), keys, columns, "median")
 
@@ -99,15 +140,22 @@ def modes(df: DataFrame, column: str, keys: Sequence[str] = (), count_name: str
 
 
 def medians_and_modes(
-    df: DataFrame, median_columns: Sequence[str], mode_columns: Sequence[str], keys: Sequence[str] = ()
+    df: DataFrame,
+    median_columns: Sequence[str],
+    mode_columns: Sequence[str],
+    keys: Sequence[str] = (),
+    strategy: str = "auto",
 ) -> DataFrame:
     """One row per group: exact medians of ``median_columns`` and modes of ``mode_columns``.
 
     A single pass counts rows per (group, column, value) for numbers and categories
     alike (one scan, one partially aggregated shuffle).  The numeric histograms go
     through the running-count window; the category counts go straight to the final
-    per-group aggregate, which picks every statistic at once.
+    per-group aggregate, which picks every statistic at once.  With few input
+    partitions (see :func:`use_histogram`) Spark's built-in aggregates do it in one pass.
     """
+    if not use_histogram(df, strategy):
+        return merged_statistics(df, median_columns, mode_columns, keys)
     keys = list(keys)
     text = "_text"
     items = [

@@ -45,3 +45,29 @@ def test_approx_medians_rank_bound(keyed):
                 continue
             assert v in set(vals.tolist())
             assert (vals < v).sum() <= 0.51 * len(vals) and (vals > v).sum() <= 0.51 * len(vals)
+
+
+def test_histogram_and_merge_plans_agree(keyed):
+    from cirrus.operators.stats import medians_and_modes
+
+    cols = list(MEASURES)
+    a = medians_and_modes(keyed, cols, ["precip_type"], ["station_code"], strategy="histogram")
+    b = medians_and_modes(keyed, cols, ["precip_type"], ["station_code"], strategy="merge")
+    rows_a = sorted(tuple(r) for r in a.select("station_code", *cols, "precip_type").collect())
+    rows_b = sorted(tuple(r) for r in b.select("station_code", *cols, "precip_type").collect())
+    assert rows_a == rows_b
+    whole_a = medians_and_modes(keyed, cols, ["precip_type"], (), strategy="histogram").first()
+    whole_b = medians_and_modes(keyed, cols, ["precip_type"], (), strategy="merge").first()
+    assert tuple(whole_a) == tuple(whole_b)
+
+
+def test_histogram_chosen_for_many_partitions(spark):
+    from cirrus.operators.stats import use_histogram
+
+    df = spark.range(10, numPartitions=4)
+    assert not use_histogram(df)
+    spark.conf.set("spark.cirrus.stats.mergePartitionLimit", "2")
+    try:
+        assert use_histogram(df)
+    finally:
+        spark.conf.unset("spark.cirrus.stats.mergePartitionLimit")

@@ -11,9 +11,9 @@ which is spread over the shuffle partitions by hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,10 +44,11 @@ def once_per_record(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["obs_id"])
 
 
-class VersionSink:
-    """``foreachBatch`` sink that commits each batch's complete result as a new version.
+class UpdateSink:
+    """``foreachBatch`` sink that appends each batch's updated groups as a new version.
 
-    A batch id already committed (a replay after a restart) is skipped.
+    Rows carry their batch id in ``_batch``; a batch id already committed (a replay
+    after a restart) is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -57,7 +58,16 @@ class VersionSink:
         token = f"{batch_id:012x}"
         if self.folder.has_token(token):
             return
-        self.folder.write(batch, "base", token)
+        self.folder.write(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), "delta", token)
+
+
+def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame | None:
+    """The current result of an :class:`UpdateSink` folder: each key's latest row."""
+    df = VersionedFolder(spark, folder).read()
+    if df is None:
+        return None
+    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
+    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_batch")
 
 
 def _run(writer, checkpoint: str) -> StreamingQuery:
@@ -74,7 +84,7 @@ def land_observations(stream: DataFrame, sink: str, checkpoint: str) -> Streamin
 
 def _aggregate_to_versions(result: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     spark = result.sparkSession
-    return _run(result.writeStream.outputMode("complete").foreachBatch(VersionSink(spark, sink)), checkpoint)
+    return _run(result.writeStream.outputMode("update").foreachBatch(UpdateSink(spark, sink)), checkpoint)
 
 
 def _timed_records(stream: DataFrame) -> DataFrame:

@@ -35,8 +35,11 @@ def test_daily_means_across_restart(spark):
     drop(spark, SEVEN[3:], os.path.join(landing, "d2"))
     jobs.maintain(jobs.daily_means_stream, observation_stream(spark, landing), f"{root}/out", f"{root}/ckpt")
     got = {str(r["formatted_date"]): (r["readings"], r["avg_temperature_c"])
-           for r in VersionedFolder(spark, f"{root}/out").read().collect()}
+           for r in jobs.latest_rows(spark, f"{root}/out", ["station_code", "formatted_date"]).collect()}
     assert got == {"2019-12-31": (1, 1.0), "2020-01-01": (2, 1.0), "2020-01-03": (2, 3.0)}
+    # The second run wrote only the day it changed.
+    written = VersionedFolder(spark, f"{root}/out").read().groupBy("_batch").count().collect()
+    assert sorted(r["count"] for r in written) == [1, 2]
 
 
 def test_late_readings_are_diverted_and_days_close_once(spark):

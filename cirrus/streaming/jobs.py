@@ -3,8 +3,10 @@
 Every job runs from a checkpoint folder, so a stopped query restarts where its last
 committed micro-batch ended.  Landing jobs use Spark's file sink, whose metadata log
 makes each batch's files visible exactly once.  Aggregating jobs keep their groups in
-streaming state and emit the complete result each batch; the sink commits it as a new
-version named by the batch id, so a replayed batch is recognised and skipped.
+streaming state and emit, in update mode, only the groups a batch changed; the sink
+appends them as a version named by the batch id (a replayed batch is recognised and
+skipped), and readers take each group's row from the latest batch, so a trigger writes
+what it changed rather than the whole result.
 Repeated deliveries of a source record are dropped in streaming state keyed by obs_id,
 which is spread over the shuffle partitions by hash.
 """

@@ -10,7 +10,6 @@ from cirrus.functions.text import nan_to_null, station_key
 from cirrus.functions.timestamps import parse_utc
 from cirrus.operators import weather
 from cirrus.operators.enrich import registration_as_of
-from cirrus.operators.stats import approx_medians, modes
 from cirrus.plans import sqlparts as q
 from cirrus.schema import MEASURES
 from cirrus.sources.tables import read_table
@@ -179,37 +178,3 @@ c AS (SELECT d.*, s.station_id, s.station_name, s.latitude, s.longitude, s.eleva
                         s.valid_from, s.station_id) AS r
       FROM d LEFT JOIN s USING (station_code))
 SELECT * EXCLUDE (r) FROM c WHERE r = 1"""
-
-
-def station_approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station: approximate medians of the six measures, rank error within 1% of n."""
-    keyed = _obs(spark, data_dir).withColumn("station_code", station_key("station_code"))
-    return approx_medians(keyed, MEASURES, ["station_code"]).select("station_code", *MEASURES)
-
-
-def approx_median_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned readings with approximate station medians as the numeric fills."""
-    obs = _obs(spark, data_dir)
-    normalised = weather.entry_normalised(obs)
-    approx = approx_medians(normalised, MEASURES, ["station_code"])
-    mode = modes(normalised, "precip_type", ["station_code"]).drop("mode_count")
-    stats = approx.join(mode, "station_code", "full")
-    cleaned = weather.clean_readings(obs, stats=stats)
-    return cleaned.select(
-        "obs_id", "station_code", "formatted_date", "precip_type", *MEASURES, "wind_strength"
-    )
-
-
-
-def learned_precip_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain or snow predicted for each timed reading from its measurements and time."""
-    from cirrus.models.fills import predict_precip
-
-    return predict_precip(_obs(spark, data_dir))
-
-
-def learned_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air temperature predicted for each timed reading from the other measurements."""
-    from cirrus.models.fills import predict_temperature
-
-    return predict_temperature(_obs(spark, data_dir))

@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from cirrus.functions.calendar import month_label, utc_day
 
 
+def _timed_groups(grouped, ts: str, aggs: list[Column]) -> DataFrame:
+    """Aggregate every row and drop the group of rows without a time afterwards.
+
+    Rows without a time all fall into the null day (or month) group, so dropping that
+    group equals filtering them out first.  The test is on an aggregate column, which
+    Catalyst cannot push below the aggregate: a filter on the time itself would be pushed
+    down and make every row parse its time twice.
+    """
+    out = grouped.agg(*aggs, F.max(F.col(ts)).alias("_latest"))
+    return out.where(F.col("_latest").isNotNull()).drop("_latest")
+
+
 def first_value(column: str, ts: str, tiebreak: Sequence[str]) -> Column:
     """Aggregate: the value of the earliest row whose ``column`` is not null.
 
@@ -29,9 +41,12 @@ def first_value(column: str, ts: str, tiebreak: Sequence[str]) -> Column:
 def daily_means(
     df: DataFrame, ts: str, columns: Sequence[str], keys: Sequence[str] = (), day: str = "formatted_date"
 ) -> DataFrame:
-    """Per group and UTC day: ``readings`` and ``avg_<column>`` (nulls skipped)."""
-    return df.groupBy(*keys, utc_day(ts).alias(day)).agg(
-        F.count(F.lit(1)).alias("readings"), *[F.avg(c).alias(f"avg_{c}") for c in columns]
+    """Per group and UTC day with a timed row: ``readings`` and ``avg_<column>``
+    (nulls skipped); rows without a time are left out."""
+    return _timed_groups(
+        df.groupBy(*keys, utc_day(ts).alias(day)),
+        ts,
+        [F.count(F.lit(1)).alias("readings"), *[F.avg(c).alias(f"avg_{c}") for c in columns]],
     )
 
 
@@ -43,9 +58,10 @@ def daily_first_values(
     tiebreak: Sequence[str] = (),
     day: str = "formatted_date",
 ) -> DataFrame:
-    """Per group and UTC day, each column's earliest non-null value, column by column."""
-    return df.groupBy(*keys, utc_day(ts).alias(day)).agg(
-        *[first_value(c, ts, tiebreak).alias(c) for c in columns]
+    """Per group and UTC day, each column's earliest non-null value, column by column;
+    rows without a time are left out."""
+    return _timed_groups(
+        df.groupBy(*keys, utc_day(ts).alias(day)), ts, [first_value(c, ts, tiebreak).alias(c) for c in columns]
     )
 
 
@@ -58,10 +74,15 @@ def daily_summary(
     tiebreak: Sequence[str] = (),
     day: str = "formatted_date",
 ) -> DataFrame:
-    """First readings and means of a day fused into one aggregate (no self-join)."""
-    return df.groupBy(*keys, utc_day(ts).alias(day)).agg(
-        *[first_value(c, ts, tiebreak).alias(c) for c in first_columns],
-        *[F.avg(c).alias(f"avg_{c}") for c in mean_columns],
+    """First readings and means of a day fused into one aggregate (no self-join); rows
+    without a time are left out."""
+    return _timed_groups(
+        df.groupBy(*keys, utc_day(ts).alias(day)),
+        ts,
+        [
+            *[first_value(c, ts, tiebreak).alias(c) for c in first_columns],
+            *[F.avg(c).alias(f"avg_{c}") for c in mean_columns],
+        ],
     )
 
 
@@ -78,7 +99,8 @@ def monthly_summary(
 
     ``layout`` is ``label`` (``month`` as ``YYYY-MM``, means prefixed ``avg_``), ``parts``
     (integer ``year`` and ``month``, prefixed) or ``bare`` (integer parts, means under the
-    columns' own names).  The mode breaks ties towards the smallest value.
+    columns' own names).  The mode breaks ties towards the smallest value.  Rows without
+    a time are left out.
     """
     if layout not in ("label", "parts", "bare"):
         raise ValueError(f"unknown monthly layout: {layout}")
@@ -87,7 +109,7 @@ def monthly_summary(
     aggs += [F.avg(c).alias(f"{prefix}{c}") for c in mean_columns]
     if mode_column is not None:
         aggs.append(F.mode(F.col(mode_column), deterministic=True).alias(f"mode_{mode_column}"))
-    grouped = df.groupBy(*keys, F.year(ts).alias("year"), F.month(ts).alias("month")).agg(*aggs)
+    grouped = _timed_groups(df.groupBy(*keys, F.year(ts).alias("year"), F.month(ts).alias("month")), ts, aggs)
     if layout == "label":
         names = [c for c in grouped.columns if c not in ("year", "month")]
         keys_out = list(keys)

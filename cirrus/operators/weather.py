@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cirrus.functions.text import nan_to_null, null_token, station_key
 from cirrus.functions.timestamps import parse_utc
@@ -75,12 +74,10 @@ def clean_readings(
 
 def daily_table(cleaned: DataFrame, tiebreak: Sequence[str] = ("obs_id",)) -> DataFrame:
     """Per station and UTC day: first non-null reading of each column and three means."""
-    timed = cleaned.where(F.col(TIME).isNotNull())
-    daily = daily_summary(timed, TIME, DAILY_FIRST_COLUMNS, DAILY_MEANS, [STATION], tiebreak, day=TIME)
+    daily = daily_summary(cleaned, TIME, DAILY_FIRST_COLUMNS, DAILY_MEANS, [STATION], tiebreak, day=TIME)
     return daily.select(*DAILY_COLUMNS)
 
 
 def monthly_table(cleaned: DataFrame, layout: str = "label") -> DataFrame:
     """Per station and UTC month: five means over the readings and the modal category."""
-    timed = cleaned.where(F.col(TIME).isNotNull())
-    return monthly_summary(timed, TIME, MONTHLY_MEANS, "precip_type", [STATION], layout)
+    return monthly_summary(cleaned, TIME, MONTHLY_MEANS, "precip_type", [STATION], layout)

@@ -28,7 +28,7 @@ def _cleaned(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFra
 
 def stored_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC day: reading count and means of stored values, nothing filled."""
-    return daily_means(_timed(spark, data_dir), "observed_at", DAILY_MEANS, ["station_code"])
+    return daily_means(_keyed(spark, data_dir), "observed_at", DAILY_MEANS, ["station_code"])
 
 
 STORED_DAILY_MEANS_SQL = f"""
@@ -41,7 +41,7 @@ FROM ({q.KEYED}) WHERE observed_at IS NOT NULL GROUP BY ALL"""
 def stored_daily_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC day: each column's earliest non-missing stored value."""
     return daily_first_values(
-        _timed(spark, data_dir), "observed_at", ["precip_type", *MEASURES], ["station_code"], ["obs_id"]
+        _keyed(spark, data_dir), "observed_at", ["precip_type", *MEASURES], ["station_code"], ["obs_id"]
     )
 
 
@@ -55,7 +55,7 @@ FROM ({q.KEYED}) WHERE observed_at IS NOT NULL GROUP BY ALL"""
 def stored_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC month: reading count and means of five stored measures."""
     return monthly_summary(
-        _timed(spark, data_dir), "observed_at", MONTHLY_MEANS, None, ["station_code"], "parts", with_count=True
+        _keyed(spark, data_dir), "observed_at", MONTHLY_MEANS, None, ["station_code"], "parts", with_count=True
     )
 
 
@@ -111,7 +111,7 @@ FROM (SELECT DISTINCT station_code FROM k) s LEFT JOIN m USING (station_code)"""
 
 def station_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: every UTC date from its first to its last reading with the day's count."""
-    counts = daily_means(_timed(spark, data_dir), "observed_at", [], ["station_code"])
+    counts = daily_means(_keyed(spark, data_dir), "observed_at", [], ["station_code"])
     days = calendar_days(counts, ["station_code"])
     return days.join(counts, ["station_code", "formatted_date"], "left").select(
         "station_code", "formatted_date", F.coalesce("readings", F.lit(0).cast("bigint")).alias("readings")

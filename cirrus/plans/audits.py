@@ -3,7 +3,7 @@ imputation and the station-enriched daily table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.text import nan_to_null, station_key
@@ -178,3 +178,56 @@ c AS (SELECT d.*, s.station_id, s.station_name, s.latitude, s.longitude, s.eleva
                         s.valid_from, s.station_id) AS r
       FROM d LEFT JOIN s USING (station_code))
 SELECT * EXCLUDE (r) FROM c WHERE r = 1"""
+
+
+def pressure_zero_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, each run of consecutive UTC days whose stored pressures are all zero.
+
+    A day qualifies when it has at least one stored pressure and every one of them is 0,
+    the sign of a sensor reporting zeros instead of values.  Runs are found by the
+    gaps-and-islands rule (day number minus rank within the station); the window sees one
+    row per station-day, so its size is bounded by the calendar, not by the readings.
+    """
+    keyed = weather.keyed_readings(_obs(spark, data_dir), ("pressure_millibars",))
+    p = F.col("pressure_millibars")
+    per_day = keyed.where(F.col("observed_at").isNotNull()).groupBy(
+        "station_code", F.to_date("observed_at").alias("formatted_date")
+    ).agg(F.count(F.lit(1)).alias("readings"), F.count(p).alias("_present"), F.count_if(p == 0.0).alias("_zeros"))
+    zero_days = per_day.where((F.col("_present") > 0) & (F.col("_zeros") == F.col("_present")))
+    rank = F.row_number().over(Window.partitionBy("station_code").orderBy("formatted_date"))
+    islands = zero_days.withColumn("_island", F.datediff("formatted_date", F.lit("1970-01-01").cast("date")) - rank)
+    return islands.groupBy("station_code", "_island").agg(
+        F.min("formatted_date").alias("first_day"),
+        F.max("formatted_date").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("readings").alias("readings"),
+    ).drop("_island")
+
+
+PRESSURE_ZERO_STRETCHES_SQL = f"""
+WITH d AS (SELECT station_code, CAST(observed_at AS DATE) AS day, count(*) AS readings,
+                  count(pressure_millibars) AS present, count(*) FILTER (WHERE pressure_millibars = 0) AS zeros
+           FROM ({q.KEYED}) WHERE observed_at IS NOT NULL GROUP BY 1, 2),
+z AS (SELECT *, (day - DATE '1970-01-01') - row_number() OVER (PARTITION BY station_code ORDER BY day) AS island
+      FROM d WHERE present > 0 AND zeros = present)
+SELECT station_code, min(day) AS first_day, max(day) AS last_day, count(*) AS days, sum(readings) AS readings
+FROM z GROUP BY station_code, island"""
+
+
+def humidity_percent_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station that reported humidity above 1 (a percentage instead of a fraction):
+    how many timed readings did, and the first and last UTC day they occurred."""
+    keyed = weather.keyed_readings(_obs(spark, data_dir), ("humidity",))
+    high = keyed.where((F.col("humidity") > 1.0) & F.col("observed_at").isNotNull())
+    return high.groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("percent_readings"),
+        F.min(F.to_date("observed_at")).alias("first_day"),
+        F.max(F.to_date("observed_at")).alias("last_day"),
+        F.countDistinct(F.to_date("observed_at")).alias("days"),
+    )
+
+
+HUMIDITY_PERCENT_SCALE_SQL = f"""
+SELECT station_code, count(*) AS percent_readings, min(CAST(observed_at AS DATE)) AS first_day,
+       max(CAST(observed_at AS DATE)) AS last_day, count(DISTINCT CAST(observed_at AS DATE)) AS days
+FROM ({q.KEYED}) WHERE humidity > 1 AND observed_at IS NOT NULL GROUP BY 1"""

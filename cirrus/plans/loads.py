@@ -1,7 +1,8 @@
 """Loading fresh summaries into existing targets: append, upsert merge and replace.
 
-Each function takes the target as a :class:`~cirrus.sinks.targets.TargetTable`, loads
-the summaries computed from ``observations`` and returns the target after the load.
+Each function takes the target as a :class:`~cirrus.sinks.targets.PartitionedTargetTable`
+(or its path), loads the summaries computed from ``observations`` and returns the target
+after the load.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from cirrus.plans.jobs import MONTHLY_BARE_SCHEMA, stage
 from cirrus.plans.quality import reading_violations
 from cirrus.runtime import run_folder
 from cirrus.schema import DAILY_COLUMNS, DAILY_SCHEMA, MONTHLY_LABEL_SCHEMA
-from cirrus.sinks.targets import TargetTable
+from cirrus.sinks.targets import PartitionedTargetTable, TargetTable
 from cirrus.sinks.versions import VersionedFolder
 from cirrus.sources.tables import read_table
 
@@ -24,14 +25,20 @@ DAILY_LOADED_SCHEMA = "id bigint, " + DAILY_SCHEMA + ", loaded_at timestamp_ntz"
 MONTHLY_LOADED_SCHEMA = "id bigint, " + MONTHLY_LABEL_SCHEMA + ", loaded_at timestamp_ntz"
 
 
-def daily_target(spark: SparkSession, path: str) -> TargetTable:
-    """The daily target (ids, daily columns, load time) at ``path``."""
-    return TargetTable(spark, path, DAILY_LOADED_SCHEMA)
+# Partitions of the loaded targets: the calendar month of a daily row and the year of a
+# monthly label (its first four characters, also for stored labels such as 2013.0-4.0).
+DAILY_PARTITION = "date_format(formatted_date, 'yyyy-MM')"
+MONTHLY_PARTITION = "substring(month, 1, 4)"
 
 
-def monthly_target(spark: SparkSession, path: str) -> TargetTable:
-    """The monthly target (ids, label layout, load time) at ``path``."""
-    return TargetTable(spark, path, MONTHLY_LOADED_SCHEMA)
+def daily_target(spark: SparkSession, path: str) -> PartitionedTargetTable:
+    """The daily target (ids, daily columns, load time) at ``path``, by month."""
+    return PartitionedTargetTable(spark, path, DAILY_LOADED_SCHEMA, DAILY_PARTITION)
+
+
+def monthly_target(spark: SparkSession, path: str) -> PartitionedTargetTable:
+    """The monthly target (ids, label layout, load time) at ``path``, by year."""
+    return PartitionedTargetTable(spark, path, MONTHLY_LOADED_SCHEMA, MONTHLY_PARTITION)
 
 
 def _daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +78,7 @@ def replace_monthly(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     The new rows are computed inside the committing write, so a failure leaves the
     earlier target as it was.
     """
-    target = TargetTable(spark, path, MONTHLY_BARE_SCHEMA, id_column=None)
+    target = PartitionedTargetTable(spark, path, MONTHLY_BARE_SCHEMA, "cast(year AS string)", id_column=None)
     target.replace(_monthly_rows(spark, data_dir, "bare"))
     return target.read()
 

@@ -8,7 +8,9 @@ recomputes it from the last committed state and commits it once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,12 +114,14 @@ class TargetTable:
         ``order``.  Returns the merged table, computed from the last committed state.
         """
         self.create_if_absent()
-        current = self.read()
         top, latest = self._high_water(loaded_at)
-        keys = list(keys)
         # The new rows feed three branches; materialise them once (and cut their lineage).
         checkpoint_root(self.spark)
         rows = rows.checkpoint(eager=True)
+        return self._merge_rows(self.read(), rows, keys, order, loaded_at, top, latest)
+
+    def _merge_rows(self, current, rows, keys, order, loaded_at, top, latest) -> DataFrame:
+        keys = list(keys)
         run_time = self._run_time(latest)
         existing = current.groupBy(*keys).agg(F.min(self.id_column).alias("_id"))
         new_keys = rows.select(*keys).distinct()
@@ -130,3 +134,117 @@ class TargetTable:
             matched = matched.withColumn(loaded_at, run_time)
             fresh = fresh.withColumn(loaded_at, run_time)
         return self._conform(untouched).unionByName(self._conform(matched)).unionByName(self._conform(fresh))
+
+
+class PartitionedTargetTable(TargetTable):
+    """A target split into partitions by an expression of its key columns.
+
+    Data files live under ``<path>/parts/<run>/_part=<value>/``; a manifest of
+    (partition, folder) rows, committed as one version of ``<path>/_manifest``, says
+    which folders make up the table.  A load writes only the partitions it touches and
+    then commits a new manifest: readers see the table before or after the load, a
+    stopped load leaves unreferenced files, and a merge costs the touched partitions,
+    not the whole table.  ``partition`` must be a function of the merge keys, so that a
+    key never moves between partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, partition: str, id_column: str | None = "id"):
+        super().__init__(spark, path, schema, id_column)
+        self.partition = partition
+        self.manifest = VersionedFolder(spark, f"{path.rstrip('/')}/_manifest")
+
+    def exists(self) -> bool:
+        return self.manifest.exists()
+
+    def entries(self) -> list[tuple[str, str]]:
+        """The committed (partition value, folder) pairs; one row per partition folder."""
+        df = self.manifest.read("part string, path string")
+        return [] if df is None else [(r["part"], r["path"]) for r in df.collect()]
+
+    def _commit(self, entries: list[tuple[str, str]]) -> None:
+        self.manifest.replace(self.spark.createDataFrame(entries, "part string, path string"))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def create_if_absent(self) -> None:
+        if not self.exists():
+            self._commit([])
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"no committed table at {self.path}")
+        return self._read_paths([p for _, p in self.entries()])
+
+    def write_partitions(self, df: DataFrame) -> list[tuple[str, str]]:
+        """Write ``df`` split by the partition expression; returns the new folders.
+
+        Nothing becomes visible until the folders are committed in a manifest.
+        """
+        base = f"{self.path.rstrip('/')}/parts/{uuid.uuid4().hex[:16]}"
+        self._conform(df).withColumn("_part", F.expr(self.partition).cast("string")).write.partitionBy(
+            "_part"
+        ).parquet(base)
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(base)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("_part="):
+                out.append((unquote(name[len("_part="):]), status.getPath().toString()))
+        return out
+
+    def replace(self, rows: DataFrame) -> None:
+        self._commit(self.write_partitions(rows))
+
+    def append(self, rows: DataFrame) -> None:
+        self.create_if_absent()
+        old = self.entries()
+        self._commit(old + self.write_partitions(rows))
+
+    def append_with_ids(self, rows: DataFrame, order: Sequence[str], loaded_at: str | None = None) -> DataFrame:
+        self.create_if_absent()
+        top, latest = self._high_water(loaded_at)
+        numbered = number_rows(rows, (), [F.col(c).asc_nulls_last() for c in order], "_k")
+        numbered = numbered.withColumn(self.id_column, F.col("_k") + F.lit(top))
+        if loaded_at:
+            numbered = numbered.withColumn(loaded_at, self._run_time(latest))
+        out = self._conform(numbered)
+        old = self.entries()
+        self._commit(old + self.write_partitions(out))
+        return out
+
+    def merged_partitions(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
+    ) -> tuple[list[tuple[str, str]], set[str], DataFrame]:
+        """The merge restricted to the partitions ``rows`` touch.
+
+        Returns the current entries, the touched partition values and the merged rows of
+        those partitions.
+        """
+        self.create_if_absent()
+        top, latest = self._high_water(loaded_at)
+        checkpoint_root(self.spark)
+        rows = rows.checkpoint(eager=True)
+        touched = {r[0] for r in rows.select(F.expr(self.partition).cast("string")).distinct().collect()}
+        entries = self.entries()
+        current = self._read_paths([p for part, p in entries if part in touched])
+        return entries, touched, self._merge_rows(current, rows, keys, order, loaded_at, top, latest)
+
+    def merged(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
+    ) -> DataFrame:
+        entries, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
+        untouched = self._read_paths([p for part, p in entries if part not in touched])
+        return untouched.unionByName(merged)
+
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
+    ) -> None:
+        """Upsert ``rows``, rewriting only the touched partitions, in one manifest commit."""
+        entries, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
+        kept = [(part, p) for part, p in entries if part not in touched]
+        self._commit(kept + self.write_partitions(merged))

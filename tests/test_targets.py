@@ -102,3 +102,54 @@ def test_versioned_folder_reads_base_and_later_deltas(spark):
     v.replace(spark.range(1))
     v.append(spark.range(4))
     assert v.read().count() == 5
+
+
+def partitioned(spark):
+    from cirrus.sinks.targets import PartitionedTargetTable
+
+    return PartitionedTargetTable(
+        spark, os.path.join(tempfile.mkdtemp(prefix="cirrus-ptarget-"), "t"), SCHEMA,
+        "date_format(formatted_date, 'yyyy-MM')",
+    )
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark):
+    t = partitioned(spark)
+    t.replace(spark.createDataFrame(
+        [
+            (5, "A", dt.date(2020, 1, 1), 0.0, dt.datetime(2030, 1, 1)),
+            (9, "A", dt.date(2020, 1, 1), 0.5, dt.datetime(2030, 1, 1)),
+            (7, "B", dt.date(2020, 3, 9), 0.7, dt.datetime(2030, 1, 1)),
+        ],
+        SCHEMA,
+    ))
+    before = dict(t.entries())
+    t.merge(new_rows(spark, [1, 2], 3.0), ["station_code", "formatted_date"], ["station_code", "formatted_date"],
+            "loaded_at")
+    after = dict(t.entries())
+    assert after["2020-03"] == before["2020-03"]
+    assert after["2020-01"] != before["2020-01"]
+    got = sorted((r["id"], r["station_code"], r["formatted_date"], r["value"]) for r in t.read().collect())
+    assert got == [
+        (5, "A", dt.date(2020, 1, 1), 3.0),
+        (7, "B", dt.date(2020, 3, 9), 0.7),
+        (10, "A", dt.date(2020, 1, 2), 3.0),
+        (11, "B", dt.date(2020, 1, 1), 3.0),
+        (12, "B", dt.date(2020, 1, 2), 3.0),
+    ]
+
+
+def test_partitioned_append_and_uncommitted_write(spark):
+    t = partitioned(spark)
+    rows = new_rows(spark, [1, 2], 1.0)
+    t.append_with_ids(rows, ["station_code", "formatted_date"], "loaded_at")
+    t.append_with_ids(rows, ["station_code", "formatted_date"], "loaded_at")
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(1, 9))
+    keys = ["station_code", "formatted_date"]
+    _, _, merged = t.merged_partitions(new_rows(spark, [1], 9.0), keys, keys, "loaded_at")
+    t.write_partitions(merged)
+    assert t.read().count() == 8
+    t.merge(new_rows(spark, [1], 9.0), keys, keys, "loaded_at")
+    values = sorted((r["station_code"], str(r["formatted_date"]), r["value"]) for r in t.read().collect())
+    assert values == [("A", "2020-01-01", 9.0), ("A", "2020-01-02", 1.0), ("A", "2020-01-02", 1.0),
+                      ("B", "2020-01-01", 9.0), ("B", "2020-01-02", 1.0), ("B", "2020-01-02", 1.0)]

@@ -140,8 +140,9 @@ class PartitionedTargetTable(TargetTable):
     """A target split into partitions by an expression of its key columns.
 
     Data files live under ``<path>/parts/<run>/_part=<value>/``; a manifest of
-    (partition, folder) rows, committed as one version of ``<path>/_manifest``, says
-    which folders make up the table.  A load writes only the partitions it touches and
+    (partition, folder, highest id, latest load time) rows, committed as one version of
+    ``<path>/_manifest``, says which folders make up the table, and gives the next id
+    and load time without scanning the table.  A load writes only the partitions it touches and
     then commits a new manifest: readers see the table before or after the load, a
     stopped load leaves unreferenced files, and a merge costs the touched partitions,
     not the whole table.  ``partition`` must be a function of the merge keys, so that a
@@ -156,13 +157,27 @@ class PartitionedTargetTable(TargetTable):
     def exists(self) -> bool:
         return self.manifest.exists()
 
+    MANIFEST_SCHEMA = "part string, path string, max_id bigint, max_loaded_at string"
+
     def entries(self) -> list[tuple[str, str]]:
         """The committed (partition value, folder) pairs; one row per partition folder."""
-        df = self.manifest.read("part string, path string")
-        return [] if df is None else [(r["part"], r["path"]) for r in df.collect()]
+        return [(part, path) for part, path, _, _ in self._manifest_rows()]
+
+    def _manifest_rows(self) -> list[tuple]:
+        df = self.manifest.read(self.MANIFEST_SCHEMA)
+        if df is None:
+            return []
+        return [(r["part"], r["path"], r["max_id"], r["max_loaded_at"]) for r in df.collect()]
 
-    def _commit(self, entries: list[tuple[str, str]]) -> None:
-        self.manifest.replace(self.spark.createDataFrame(entries, "part string, path string"))
+    def _commit(self, rows: list[tuple]) -> None:
+        self.manifest.replace(self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA))
+
+    def _high_water(self, loaded_at: str | None) -> tuple[int, object]:
+        """Highest id and latest load time, from the manifest alone (no table scan)."""
+        rows = self._manifest_rows()
+        ids = [r[2] for r in rows if r[2] is not None]
+        times = [r[3] for r in rows if r[3] is not None]
+        return (max(ids) if ids else 0), (max(times) if (loaded_at and times) else None)
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -190,19 +205,27 @@ class PartitionedTargetTable(TargetTable):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(base)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = []
+        folders = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("_part="):
-                out.append((unquote(name[len("_part="):]), status.getPath().toString()))
-        return out
+                folders[unquote(name[len("_part="):])] = status.getPath().toString()
+        stats = {}
+        loaded = "loaded_at" if "loaded_at" in self.schema.fieldNames() else None
+        if folders and (self.id_column or loaded):
+            written = self.spark.read.parquet(base)
+            aggs = [F.max(self.id_column).alias("i") if self.id_column else F.lit(None).cast("bigint").alias("i")]
+            aggs.append(F.max(loaded).cast("string").alias("t") if loaded else F.lit(None).cast("string").alias("t"))
+            per_part = written.groupBy(F.col("_part").cast("string").alias("_part")).agg(*aggs)
+            stats = {r["_part"]: (r["i"], r["t"]) for r in per_part.collect()}
+        return [(part, path, *stats.get(part, (None, None))) for part, path in folders.items()]
 
     def replace(self, rows: DataFrame) -> None:
         self._commit(self.write_partitions(rows))
 
     def append(self, rows: DataFrame) -> None:
         self.create_if_absent()
-        old = self.entries()
+        old = self._manifest_rows()
         self._commit(old + self.write_partitions(rows))
 
     def append_with_ids(self, rows: DataFrame, order: Sequence[str], loaded_at: str | None = None) -> DataFrame:
@@ -213,13 +236,13 @@ class PartitionedTargetTable(TargetTable):
         if loaded_at:
             numbered = numbered.withColumn(loaded_at, self._run_time(latest))
         out = self._conform(numbered)
-        old = self.entries()
+        old = self._manifest_rows()
         self._commit(old + self.write_partitions(out))
         return out
 
     def merged_partitions(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
-    ) -> tuple[list[tuple[str, str]], set[str], DataFrame]:
+    ) -> tuple[list[tuple], set[str], DataFrame]:
         """The merge restricted to the partitions ``rows`` touch.
 
         Returns the current entries, the touched partition values and the merged rows of
@@ -230,15 +253,15 @@ class PartitionedTargetTable(TargetTable):
         checkpoint_root(self.spark)
         rows = rows.checkpoint(eager=True)
         touched = {r[0] for r in rows.select(F.expr(self.partition).cast("string")).distinct().collect()}
-        entries = self.entries()
-        current = self._read_paths([p for part, p in entries if part in touched])
+        entries = self._manifest_rows()
+        current = self._read_paths([e[1] for e in entries if e[0] in touched])
         return entries, touched, self._merge_rows(current, rows, keys, order, loaded_at, top, latest)
 
     def merged(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
     ) -> DataFrame:
         entries, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
-        untouched = self._read_paths([p for part, p in entries if part not in touched])
+        untouched = self._read_paths([e[1] for e in entries if e[0] not in touched])
         return untouched.unionByName(merged)
 
     def merge(
@@ -246,5 +269,5 @@ class PartitionedTargetTable(TargetTable):
     ) -> None:
         """Upsert ``rows``, rewriting only the touched partitions, in one manifest commit."""
         entries, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
-        kept = [(part, p) for part, p in entries if part not in touched]
+        kept = [e for e in entries if e[0] not in touched]
         self._commit(kept + self.write_partitions(merged))

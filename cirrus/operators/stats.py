@@ -14,6 +14,7 @@ not by the number of rows, and the window spills to disk when it must.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -80,19 +81,31 @@ def widen(longform: DataFrame, keys: Sequence[str], columns: Sequence[str], valu
     return longform.agg(*aggs)
 
 
+def estimated_partitions(df: DataFrame) -> int:
+    """Map partitions the input will have: its estimated size over the scan split size.
+
+    Read from the optimised plan's statistics, so nothing is executed.
+    """
+    spark = df.sparkSession
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    split_conf = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(split_conf))
+    return max(1, math.ceil(size / max(int(split), 1)))
+
+
 def use_histogram(df: DataFrame, strategy: str = "auto") -> bool:
     """Whether exact statistics should use the distributed histogram.
 
-    ``auto`` picks it when the input has more than ``MERGE_PARTITION_LIMIT`` partitions
-    (``spark.cirrus.stats.mergePartitionLimit`` overrides the limit); ``histogram`` and
-    ``merge`` force one plan.
+    ``auto`` picks it when the input is estimated to span more than
+    ``MERGE_PARTITION_LIMIT`` map partitions (``spark.cirrus.stats.mergePartitionLimit``
+    overrides the limit); ``histogram`` and ``merge`` force one plan.
     """
     if strategy not in ("auto", "histogram", "merge"):
         raise ValueError(f"unknown statistics strategy: {strategy}")
     if strategy != "auto":
         return strategy == "histogram"
     limit = int(df.sparkSession.conf.get("spark.cirrus.stats.mergePartitionLimit", str(MERGE_PARTITION_LIMIT)))
-    return df.rdd.getNumPartitions() > limit
+    return estimated_partitions(df) > limit
 
 
 def merged_statistics(

@@ -199,9 +199,13 @@ class PartitionedTargetTable(TargetTable):
         Nothing becomes visible until the folders are committed in a manifest.
         """
         base = f"{self.path.rstrip('/')}/parts/{uuid.uuid4().hex[:16]}"
-        self._conform(df).withColumn("_part", F.expr(self.partition).cast("string")).write.partitionBy(
-            "_part"
-        ).parquet(base)
+        tagged = self._conform(df).withColumn("_part", F.expr(self.partition).cast("string"))
+        # Range-partition on (partition, first column) so each task writes a contiguous
+        # run of partitions: about tasks + partitions files instead of tasks x partitions.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        first = self.schema.fieldNames()[1 if self.id_column else 0]
+        tagged = tagged.repartitionByRange(n, "_part", first)
+        tagged.write.partitionBy("_part").parquet(base)
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(base)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

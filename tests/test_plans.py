@@ -76,3 +76,22 @@ def test_small_side_broadcast_only_under_the_limit(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" in plan_of(fast)
     assert sorted(fast.collect()) == sorted(slow.collect())
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    from cirrus.plans import readings, summaries
+    from tests.compare import spark_rows
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    results = []
+    for n in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            results.append([
+                spark_rows(summaries.daily_weather(spark, data_dir)),
+                spark_rows(summaries.monthly_weather_label(spark, data_dir)),
+                spark_rows(readings.readings_in_time_order(spark, data_dir)),
+            ])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]

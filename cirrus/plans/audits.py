@@ -231,3 +231,45 @@ HUMIDITY_PERCENT_SCALE_SQL = f"""
 SELECT station_code, count(*) AS percent_readings, min(CAST(observed_at AS DATE)) AS first_day,
        max(CAST(observed_at AS DATE)) AS last_day, count(DISTINCT CAST(observed_at AS DATE)) AS days
 FROM ({q.KEYED}) WHERE humidity > 1 AND observed_at IS NOT NULL GROUP BY 1"""
+
+
+def station_registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station registration with the period it was in force.
+
+    Codes are trimmed and upper-cased; registrations of a code are ordered by valid_from
+    then station_id.  ``valid_to`` is the next registration's valid_from (null for the
+    latest); ``moved`` and ``renamed`` say whether the position or the trimmed,
+    case-folded name differ from the previous registration (null for the first).
+    """
+    regs = read_table(spark, data_dir, "stations").select(
+        "station_id",
+        station_key("station_code").alias("station_code"),
+        "station_name",
+        "latitude",
+        "longitude",
+        F.col("valid_from").cast("timestamp_ntz").alias("valid_from"),
+    )
+    w = Window.partitionBy("station_code").orderBy("valid_from", "station_id")
+    prev_lat, prev_lon = F.lag("latitude").over(w), F.lag("longitude").over(w)
+    prev_name = F.lag(F.lower(F.trim("station_name"))).over(w)
+    return regs.select(
+        "station_code",
+        F.row_number().over(w).alias("registration"),
+        "station_id",
+        "station_name",
+        "valid_from",
+        F.lead("valid_from").over(w).alias("valid_to"),
+        F.when(prev_lat.isNotNull(), (prev_lat != F.col("latitude")) | (prev_lon != F.col("longitude"))).alias("moved"),
+        F.when(prev_name.isNotNull(), prev_name != F.lower(F.trim("station_name"))).alias("renamed"),
+    )
+
+
+STATION_REGISTRATION_HISTORY_SQL = f"""
+SELECT station_code, CAST(row_number() OVER w AS INTEGER) AS registration, station_id, station_name, valid_from,
+       lead(valid_from) OVER w AS valid_to,
+       CASE WHEN lag(latitude) OVER w IS NOT NULL
+            THEN lag(latitude) OVER w <> latitude OR lag(longitude) OVER w <> longitude END AS moved,
+       CASE WHEN lag(lower(trim(station_name))) OVER w IS NOT NULL
+            THEN lag(lower(trim(station_name))) OVER w <> lower(trim(station_name)) END AS renamed
+FROM (SELECT station_id, {q.STATION} AS station_code, station_name, latitude, longitude, valid_from FROM stations)
+WINDOW w AS (PARTITION BY station_code ORDER BY valid_from, station_id)"""

@@ -2,13 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cirrus.llm import exact_dedup, html_text, mixing, warc
+from cirrus.llm import exact_dedup, html_text, mixing, quality, toxicity, warc
 from cirrus.runtime import run_folder
 from cirrus.sources.tables import read_table
 
 
+#: Score from which a document counts as labelled 1.
+PREDICT_FROM = 0.3
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Documents of one fold by a checksum of the id: never learned from, so their scores are honest."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def _judged(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= PREDICT_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *more)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and offending spans of every document; a quarter of the labels is held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    return _judged(toxicity.score_toxicity(documents, model), held_out, "spans")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    trees = quality.fit_quality(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    return _judged(quality.score_quality(documents, trees), held_out)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the training mix takes from each document, by source weight."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))

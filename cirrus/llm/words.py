@@ -9,15 +9,18 @@ bytes: they agree between executors and between runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
 #: Bytes of text hashed together; one longer text makes a buffer of its own.
 BUFFER_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII white space, by byte.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All ASCII characters but letters, by byte; other characters count as letters.
+NOT_LETTERS = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)])
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: The odd factor has an inverse modulo 2**64.
@@ -44,24 +47,32 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, and where each text's words begin.
+class Words:
+    """The words of several texts.
 
-    The second array has one entry more than there are texts: text ``i`` has the words
-    ``offsets[i]`` to ``offsets[i + 1]``. A null text has no words.
+    ``starts`` and ``ends`` are byte positions in ``buffer``, the lower-cased texts one after
+    the other. Text ``i`` begins at byte ``text_starts[i]`` and has the words ``offsets[i]``
+    to ``offsets[i + 1]``. A null text has no words. ``separators`` says which bytes part words.
     """
-    encoded = [(text or "").encode("utf-8", "replace") for text in texts]
-    lengths = np.fromiter((len(text) + 1 for text in encoded), np.int64, len(encoded))
-    buffer = np.frombuffer((b"\n".join(encoded) + b"\n").lower(), np.uint8)
-    space = _SPACE[buffer]
-    inside = ~space
-    starts = np.flatnonzero(inside & np.concatenate(([True], space[:-1])))
-    ends = np.flatnonzero(space & np.concatenate(([False], inside[:-1])))
-    sums = np.zeros(len(buffer) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[buffer] * _power("up", _FACTOR, len(buffer)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power("down", _INVERSE, len(buffer))[starts]
-    bounds = np.concatenate(([0], np.cumsum(lengths)))
-    return mix(hashes), np.searchsorted(starts, bounds)
+
+    def __init__(self, texts: Sequence[str | None], separators: np.ndarray = SPACE):
+        encoded = [(text or "").encode("utf-8", "replace") for text in texts]
+        lengths = np.fromiter((len(text) + 1 for text in encoded), np.int64, len(encoded))
+        self.buffer = buffer = np.frombuffer((b"\n".join(encoded) + b"\n").lower(), np.uint8)
+        apart = separators[buffer]
+        inside = ~apart
+        self.starts = np.flatnonzero(inside & np.concatenate(([True], apart[:-1])))
+        self.ends = np.flatnonzero(apart & np.concatenate(([False], inside[:-1])))
+        self.text_starts = np.concatenate(([0], np.cumsum(lengths)))
+        self.offsets = np.searchsorted(self.starts, self.text_starts)
+        self._sums = np.zeros(len(buffer) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[buffer] * _power("up", _FACTOR, len(buffer)), out=self._sums[1:])
+
+    def hashes(self, length: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``length`` bytes."""
+        ends = self.ends if length is None else np.minimum(self.ends, self.starts + length)
+        down = _power("down", _INVERSE, len(self.buffer))
+        return mix((self._sums[ends] - self._sums[self.starts]) * down[self.starts])
 
 
 def buffers(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str | None]]]:

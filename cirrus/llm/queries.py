@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import exact_dedup, html_text, mixing, quality, toxicity, warc
+from cirrus.llm import exact_dedup, html_text, jaccard, leaks, mixing, quality, toxicity, warc
 from cirrus.runtime import run_folder
 from cirrus.sources.tables import read_table
 
@@ -51,6 +51,16 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "verified")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the item and how much of it they hold."""
+    return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of near copies: 85% of four-word shingles in common."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stands for its text, through a new digest index."""
     return exact_dedup.duplicate_report(read_table(spark, data_dir, "documents"))

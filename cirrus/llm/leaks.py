@@ -28,6 +28,8 @@ PASSAGE_WORDS, BLOCK_PASSAGES = 64, 2048
 #: Windows are sums of blocks of BLOCK_WORDS words; WINDOWS are their lengths in blocks.
 BLOCK_WORDS, WINDOWS = 8, (2, 4, 8)
 CANDIDATE_COSINE = 0.55
+#: A candidate window also carries this share of the passage's latent weight, in its direction.
+CANDIDATE_WEIGHT = 0.6
 #: Shares of a passage, and of its answer, that the common subsequence must cover.
 COVERED, ANSWERED = 0.7, 0.5
 #: Without an answer column, the last share of an item's words stands for the answer.
@@ -150,8 +152,8 @@ def common_subsequence(wanted: list[int], text: list[int]) -> int:
     return len(wanted) - free.bit_count()
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.maximum(np.linalg.norm(rows, axis=1), 1e-6)
 
 
 def _windows(words: Words, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +174,7 @@ def _windows(words: Words, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         found.append(sums[last] - sums[first])
         starts.append(blocks[first])
         ends.append(np.minimum(bounds[last], text_end[first]))
-    return _unit(np.concatenate(found).astype(np.float32)), np.concatenate(starts), np.concatenate(ends)
+    return np.concatenate(found).astype(np.float32), np.concatenate(starts), np.concatenate(ends)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_cosine: float = CANDIDATE_COSINE) -> DataFrame:
@@ -202,7 +204,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_cosine: float =
 def _search(documents: DataFrame, block: list[Passage], vectors: np.ndarray, least_cosine: float, schema: StructType) -> DataFrame:
     """Search all documents for a block of passages."""
     cells = [_cells(np.array(passage.words, np.int64).view(np.uint64)) for passage in block]
-    wanted = _unit(np.stack([vectors[own].sum(0) for own in cells])).T
+    wanted = np.stack([vectors[own].sum(0) for own in cells])
+    weights = _lengths(wanted)
+    wanted = (wanted / weights[:, None]).T
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,9 +218,11 @@ def _search(documents: DataFrame, block: list[Passage], vectors: np.ndarray, lea
                 found, starts, ends = _windows(words, vectors)
                 hashes, best = words.hashes().view(np.int64), {}
                 for at in range(0, len(found), 8192):
-                    cosines = found[at : at + 8192] @ wanted
-                    for window, passage in zip(*np.nonzero(cosines >= least_cosine), strict=True):
-                        cosine = float(cosines[window, passage])
+                    along = found[at : at + 8192] @ wanted  # cosine times the window's own length
+                    lengths = _lengths(found[at : at + 8192])
+                    near = (along >= CANDIDATE_WEIGHT * weights) & (along >= least_cosine * lengths[:, None])
+                    for window, passage in zip(*np.nonzero(near), strict=True):
+                        cosine = float(along[window, passage] / lengths[window])
                         text = int(np.searchsorted(words.offsets, starts[at + window], side="right")) - 1
                         covered = _covered(block[passage], hashes, words.offsets[text : text + 2], starts[at + window], ends[at + window])
                         if covered:

@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: What finding and verifying a set through inverted lists costs, in rows, beside its own list entries.
 VERIFY_ROWS = 8
+#: Bits of a set's signature, and of the map of the documents whose sets are wanted.
+SIGNATURE_BITS, WANTED_BITS = 1024, 24
 #: Shingles are counted in 2**COUNT_BITS cells; a task reports its fullest cells only.
 COUNT_BITS, REPORTED_CELLS, KEPT_CELLS = 20, 4096, 65536
 
@@ -113,7 +115,7 @@ def _runs(hashes: np.ndarray, words: int) -> np.ndarray:
 PRINTS = pa.schema(
     [
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("heads", pa.list_(pa.int64())),
-        ("subsets", pa.list_(pa.int64())), ("larger", pa.list_(pa.bool_())),
+        ("subsets", pa.list_(pa.int64())), ("larger", pa.list_(pa.bool_())), ("signature", pa.binary()),
     ]
 )
 
@@ -124,6 +126,13 @@ def _set_key(shingles: np.ndarray) -> int:
         return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _signature(shingles: np.ndarray) -> bytes:
+    """A bit for each remainder that a shingle of the set has."""
+    bits = np.zeros(SIGNATURE_BITS, bool)
+    bits[(shingles & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _prints(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per document: size and key of its set, the shingles it is listed under, its subsets."""
     counts, limit = _frequent_cells(documents, words), subset_limit(percent)
@@ -138,18 +147,18 @@ def _prints(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     shingles = shingle_hashes(hashes[scan.offsets[i] : scan.offsets[i + 1]], words)
                     size = len(shingles)
                     if not size:
-                        rows.append((0, None, None, None, None))
+                        rows.append((0, None, None, None, None, None))
                         continue
                     heads = None
                     if 100 * size // percent > limit:
                         order = np.argsort(counts[shingles >> np.uint64(64 - COUNT_BITS)], kind="stable")
                         heads = shingles[order[: size - _least_partner(size, percent) + 1]].view(np.int64)
                     subsets, larger = _subset_keys(shingles, percent, limit) if size <= limit else (None, None)
-                    rows.append((size, _set_key(shingles), heads, subsets, larger))
+                    rows.append((size, _set_key(shingles), heads, subsets, larger, _signature(shingles)))
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), PRINTS.types[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([ids.slice(first, len(run)), *columns], schema=PRINTS)
 
-    schema = "doc_id bigint, n_shingles bigint, set_key bigint, heads array<bigint>, subsets array<bigint>, larger array<boolean>"
+    schema = "doc_id bigint, n_shingles bigint, set_key bigint, heads array<bigint>, subsets array<bigint>, larger array<boolean>, signature binary"
     return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -164,6 +173,28 @@ def _subset_links(sets: DataFrame) -> DataFrame:
     return rows.join(firsts, "subset")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose signatures allow them to be similar.
+
+    Each bit in which two signatures differ stands for a shingle that only one set has, so
+    no similar pair is lost.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            a, b = (np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(batch.num_rows, -1) for column in batch.columns[4:])
+            needed = -(-percent * sizes // (100 + percent))
+            keep = np.bitwise_count(a ^ b).sum(1) <= sizes - 2 * needed
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep))
+
+    a, b = (sets.select(*(F.col(c).alias(f"{side}{c}") for c in ("set_key", "n_shingles", "signature"))) for side in ("a_", "b_"))
+    both = pairs.join(a, F.col("a") == F.col("a_set_key")).join(b, F.col("b") == F.col("b_set_key"))
+    return both.select("a", "b", "a_n_shingles", "b_n_shingles", "a_signature", "b_signature").mapInArrow(check, "a bigint, b bigint")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
 
@@ -182,6 +213,44 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(check, "a bigint, b bigint")
 
 
+def _wanted_cell(doc_id: F.Column) -> F.Column:
+    """The document's place in the map of wanted documents, from 1 as Spark's bitmaps count."""
+    return F.pmod(F.coalesce(doc_id, F.lit(-1)), F.lit(1 << WANTED_BITS)) + 1
+
+
+def _wanted_map(ids: DataFrame) -> np.ndarray:
+    """Which remainders the wanted ids have: 2 MB at most, whatever their number."""
+    cell = _wanted_cell(F.col("first_id"))
+    maps = ids.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+    out = np.zeros(1 << WANTED_BITS, bool)
+    for bucket, bits in maps.collect():
+        own = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+        out[(bucket - 1) * len(own) : bucket * len(own)] = own
+    return np.packbits(out)
+
+
+def _shingle_sets(documents: DataFrame, wanted: np.ndarray, words: int) -> DataFrame:
+    """set_key and shingles (ascending 64-bit hashes as bytes) of the wanted documents.
+
+    Documents that merely share a wanted one's place in the map are described too; nothing
+    looks for their sets.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.array([-1 if i is None else i for i in batch.column(0).to_pylist()], np.int64) % (1 << WANTED_BITS)
+            taken = batch.filter(pa.array((wanted[ids >> 3] >> (7 - (ids & 7)).astype(np.uint8) & 1).astype(bool)))
+            for _, run in buffers(text.as_py() for text in taken.column(1)):
+                scan = Words(run)
+                hashes = scan.hashes()
+                sets = [shingle_hashes(hashes[start:end], words) for start, end in zip(scan.offsets[:-1], scan.offsets[1:], strict=True)]
+                found = [(_set_key(shingles), shingles.tobytes()) for shingles in sets if len(shingles)]
+                columns = list(zip(*found, strict=True)) or [(), ()]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary())], ["set_key", "shingles"])
+
+    return documents.select("doc_id", "text").mapInArrow(build, "set_key bigint, shingles binary")
+
+
 def _possible(a: str, b: str, percent: int) -> F.Column:
     """Whether two entries of a list can link, by their sizes and by what lies behind the shared shingle."""
     size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
@@ -209,21 +278,23 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
         return spark.read.parquet(f"{folder}/{name}")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        wanted = written(ends.join(first, "set_key").select(F.col("first_id").alias("_id"), F.col("set_key").alias("_key")), f"{name}-wanted")
-        return _verified(pairs, written(_shingle_sets(documents, wanted, words), name), percent)
+        left = written(_plausible(pairs, sets, percent), f"{name}-plausible")
+        ends = left.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        wanted = _wanted_map(ends.join(first, "set_key"))
+        return _verified(left, written(_shingle_sets(documents, wanted, words), f"{name}-sets"), percent)
 
     prints = written(_prints(documents, words, percent), "prints")
     first = prints.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     sets = prints.join(first, "set_key").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
     entries = sets.filter("heads is not null").select(
-        "set_key", "doc_id", F.col("n_shingles").cast("int").alias("size"), F.posexplode("heads").alias("position", "shingle")
+        "set_key", F.col("n_shingles").cast("int").alias("size"), F.posexplode("heads").alias("position", "shingle")
     )
     alike = Window.partitionBy("shingle")
     head = F.min(F.struct("position", "size", "set_key")).over(alike)
+    sets = written(sets.select("set_key", "n_shingles", "signature", "subsets", "larger"), "distinct")
     lists = written(
         entries.select("*", F.count(F.lit(1)).over(alike).alias("n"), head.alias("head")).filter("n > 1").select(
-            "shingle", "set_key", "doc_id", "size", "position", F.col("head.set_key").alias("head_key"),
+            "shingle", "set_key", "size", "position", F.col("head.set_key").alias("head_key"),
             F.col("head.size").alias("head_size"), F.col("head.position").alias("head_position"),
         ),
         "lists",
@@ -232,7 +303,7 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     tried = written(with_head.select(F.col("head_key").alias("a"), F.col("set_key").alias("b")).distinct(), "tried")
     small = _subset_links(sets)
     links = written(
-        similar(tried, "tried-sets")
+        similar(tried, "tried")
         .unionByName(small.filter("not larger or smaller is not null").select(F.col("set_key").alias("a"), F.when(F.col("larger"), F.col("smaller")).otherwise(F.coalesce("bigger", "smaller")).alias("b"))),
         "links",
     )
@@ -245,7 +316,7 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     a, b = (open_lists.select(*(F.col(c).alias(c if c == "shingle" else f"{side}_{c}") for c in open_lists.columns)) for side in "ab")
     apart = (F.col("a_part") < F.col("b_part")) & _possible("a_", "b_", percent)
     across = a.join(b, "shingle").filter(apart).select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct()
-    more = similar(written(across, "across"), "across-sets")
+    more = similar(written(across, "across"), "across")
     groups = connected_components(links.unionByName(more))
 
     keyed = first.join(groups, first.set_key == groups.node, "left").select(
@@ -259,26 +330,6 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     )
 
 
-def _shingle_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """set_key and shingles (ascending 64-bit hashes as bytes) of the wanted documents."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(1).to_pylist()
-            for first, run in buffers(text.as_py() for text in batch.column(0)):
-                scan = Words(run)
-                hashes, found = scan.hashes(), []
-                for i in range(len(run)):
-                    shingles = shingle_hashes(hashes[scan.offsets[i] : scan.offsets[i + 1]], words)
-                    if len(shingles) and _set_key(shingles) == keys[first + i]:  # rows may share an id
-                        found.append((keys[first + i], shingles.tobytes()))
-                columns = list(zip(*found, strict=True)) or [(), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary())], ["set_key", "shingles"])
-
-    texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "_key")
-    return texts.mapInArrow(build, "set_key bigint, shingles binary")
-
-
 def keep_one_per_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest id stays."""
     groups = similar_groups(documents, words, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))

@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: What finding and verifying a set through inverted lists costs, in rows, beside its own list entries.
 VERIFY_ROWS = 8
-#: Bits of a set's signature, and of the map of the documents whose sets are wanted.
+#: Fewest bits of a set's signature, and bits of a place in the map of documents whose sets are wanted.
 SIGNATURE_BITS, WANTED_BITS = 1024, 24
 #: Shingles are counted in 2**COUNT_BITS cells; a task reports its fullest cells only.
 COUNT_BITS, REPORTED_CELLS, KEPT_CELLS = 20, 4096, 65536
@@ -127,12 +127,18 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    """A bit for each remainder that a shingle of the set has."""
-    bits = np.zeros(SIGNATURE_BITS, bool)
-    bits[(shingles & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64)] = True
+    """A bit for each remainder that a shingle of the set has; two or more bits per shingle, a power of two."""
+    bits = np.zeros(max(SIGNATURE_BITS, 1 << (2 * len(shingles) - 1).bit_length()), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two signatures differ, the longer one folded to the length of the other."""
+    short, long = (np.frombuffer(x, np.uint64) for x in sorted((a, b), key=len))
+    return int(np.bitwise_count(short ^ np.bitwise_or.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
 def _prints(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per document: size and key of its set, the shingles it is listed under, its subsets."""
     counts, limit = _frequent_cells(documents, words), subset_limit(percent)
@@ -185,9 +191,9 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
-            a, b = (np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(batch.num_rows, -1) for column in batch.columns[4:])
+            differing = np.array([_differing_bits(a.as_py(), b.as_py()) for a, b in zip(*batch.columns[4:], strict=True)])
             needed = -(-percent * sizes // (100 + percent))
-            keep = np.bitwise_count(a ^ b).sum(1) <= sizes - 2 * needed
+            keep = differing <= sizes - 2 * needed
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep))
 
     a, b = (sets.select(*(F.col(c).alias(f"{side}{c}") for c in ("set_key", "n_shingles", "signature"))) for side in ("a_", "b_"))

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.functions.text import station_key
-from cirrus.operators.quality import ValidationError
 from cirrus.plans.jobs import run_weather_job
 from cirrus.runtime import run_folder
 from cirrus.schema import CSV_COLUMNS, DAILY_SCHEMA
@@ -86,18 +85,14 @@ def readings_from_landed(landed: DataFrame) -> DataFrame:
 def archive_to_targets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole job from archives: unpack, read, clean, summarise, validate and append.
 
-    Archive, member and line order readings with equal times.  A failed check stops the
-    job before any write; the daily target after the run is returned.
+    Archive, member and line order readings with equal times.  A failed check ends the
+    job with an error that names it, before any write; otherwise the daily target is returned.
     """
     root = root or run_folder(spark, "archive_to_targets")
     landed = archive_ingest(spark, data_dir, root)
     readings = readings_from_landed(landed)
     target = TargetTable(spark, f"{root}/daily_weather", "id bigint, " + DAILY_SCHEMA)
-    try:
-        run_weather_job(spark, readings, root, tiebreak=TIEBREAK)
-    except ValidationError:
-        if not target.exists():
-            return spark.createDataFrame([], target.schema)
+    run_weather_job(spark, readings, root, tiebreak=TIEBREAK)
     return target.read()
 
 

@@ -62,6 +62,7 @@ def _records(stream) -> Iterator[tuple[int, list[str], str]]:
             consumed.append(physical)
             yield physical
 
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as its member
     reader = csv.reader(lines())
     next_line = 1
     for fields in reader:

@@ -15,6 +15,10 @@ OBSERVATION_SCHEMA = (
     "source_file string, received_at timestamp_ntz"
 )
 
+#: Files keep their old time when moved into a landing folder. Spark skips files that are a
+#: week older than the newest one seen unless told otherwise; a late delivery must land.
+MAX_FILE_AGE = "36500d"
+
 
 def observation_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Raw readings from Parquet files dropped into ``folder`` (searched recursively)."""
@@ -22,6 +26,7 @@ def observation_stream(spark: SparkSession, folder: str, files_per_batch: int =
         spark.readStream.schema(OBSERVATION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
     )
 
@@ -32,6 +37,7 @@ def archive_stream(spark: SparkSession, folder: str, files_per_batch: int = 4) -
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", "*.zip")
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
     )

@@ -22,7 +22,7 @@ CONTROL_STRINGS = (
     "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|system|>", "<|user|>", "<|assistant|>", "<|eot_id|>",
     "<|begin_of_text|>", "<|end_of_text|>", "<|start_header_id|>", "<|end_header_id|>",
     "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
-)
+)
 LEARNED_ROLE = "assistant"
 #: Rendered turns sent back to Spark at a time.
 BATCH_CHARS = 1 << 22
@@ -123,7 +123,7 @@ SUMMARY = pa.schema(
         ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
         ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
     ]
-)
+)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -34,7 +34,7 @@ OUTSIDE_NAMES = frozenset(
 )
 #: Elements that a new element of the same kind closes.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
-          "th": ("td", "th"), "option": ("option",)}
+          "th": ("td", "th"), "option": ("option",)}
 CLOSES |= {tag: ("p",) for tag in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 #: An end tag or implied end does not reach beyond these.
 SCOPES = frozenset("table td th button article section div body html ul ol dl".split())

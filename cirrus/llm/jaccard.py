@@ -117,7 +117,7 @@ PRINTS = pa.schema(
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("heads", pa.list_(pa.int64())),
         ("subsets", pa.list_(pa.int64())), ("larger", pa.list_(pa.bool_())), ("signature", pa.binary()),
     ]
-)
+)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -175,7 +175,7 @@ def _subset_links(sets: DataFrame) -> DataFrame:
     firsts = rows.groupBy("subset").agg(
         F.min(F.when(~F.col("larger"), F.col("set_key"))).alias("smaller"), F.min(F.when(F.col("larger"), F.col("set_key"))).alias("bigger"),
         F.count(F.lit(1)).alias("n"),
-    ).filter("n > 1")
+    ).filter("n > 1")
     return rows.join(firsts, "subset")
 
 
@@ -304,7 +304,7 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
             F.col("head.size").alias("head_size"), F.col("head.position").alias("head_position"),
         ),
         "lists",
-    )
+    )
     with_head = lists.filter((F.col("set_key") != F.col("head_key")) & _possible("", "head_", percent))
     tried = written(with_head.select(F.col("head_key").alias("a"), F.col("set_key").alias("b")).distinct(), "tried")
     small = _subset_links(sets)
@@ -312,7 +312,7 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
         similar(tried, "tried")
         .unionByName(small.filter("not larger or smaller is not null").select(F.col("set_key").alias("a"), F.when(F.col("larger"), F.col("smaller")).otherwise(F.coalesce("bigger", "smaller")).alias("b"))),
         "links",
-    )
+    )
     parts = written(connected_components(links), "parts")
     placed = lists.join(parts, lists.set_key == parts.node, "left").select(
         "shingle", "set_key", "size", "position", F.coalesce("component", "set_key").alias("part")

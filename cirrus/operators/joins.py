@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,23 +10,21 @@ from pyspark.sql import functions as F
 
 from cirrus.runtime import checkpoint_root
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+#: Parts that each key's rows are dealt to when a side is too large to broadcast.
+SALTS = 32
 
 
-def _broadcast_limit(df: DataFrame) -> int:
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast threshold in bytes; negative when broadcasts are off."""
     conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit = int(str(conf).lower().rstrip("b"))
-    except ValueError:
-        limit = DEFAULT_BROADCAST_BYTES
-    return limit if limit > 0 else DEFAULT_BROADCAST_BYTES
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", conf.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def row_width(df: DataFrame) -> int:
-    """Rough bytes per row: 8 per fixed-width field, 48 per string or other field."""
-    fixed = ("LongType", "IntegerType", "DoubleType", "FloatType", "BooleanType", "DateType",
-             "TimestampType", "TimestampNTZType", "ShortType", "ByteType")
-    return 16 + sum(8 if type(f.dataType).__name__ in fixed else 48 for f in df.schema.fields)
+def measured_bytes(df: DataFrame) -> int:
+    """Size of all rows: 8 bytes a field and the length of every value as text, arrays included."""
+    text = F.octet_length(F.to_json(F.struct("*")))
+    return df.agg(F.sum(text + 8 * len(df.columns) + 16)).first()[0] or 0
 
 
 def join_small(
@@ -35,22 +34,25 @@ def join_small(
     how: str = "left",
     max_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``small`` onto ``big``, broadcasting it only when its measured size allows.
+    """Join ``small`` onto ``big`` (left or inner), broadcasting it only when its measured size allows.
 
     ``small`` is checkpointed first (written once to the shared checkpoint folder, which
-    also cuts its lineage) and counted; its rows times the width of its schema must stay
-    under ``max_bytes`` (the session's broadcast threshold by default).  Beyond
-    that the join is left to a shuffle, where adaptive execution splits skewed keys.
+    also cuts its lineage) and measured; it must stay under ``max_bytes`` (the session's
+    broadcast threshold by default; a negative one turns broadcasts off). Beyond that both
+    sides are shuffled by the keys and a salt, with ``small`` repeated for each salt, so a key
+    with many rows is spread over tasks, and what follows the join gets a shuffle of its own.
     With no join keys ``small`` must hold at most one row and is cross-joined.
     """
     checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
-    rows = small.count()
     if not on:
+        rows = small.count()
         if rows > 1:
             raise ValueError(f"a keyless join needs at most one row, got {rows}")
         return big.crossJoin(F.broadcast(small))
-    width = row_width(small)
-    limit = max_bytes if max_bytes is not None else _broadcast_limit(big)
-    side = F.broadcast(small) if rows * width <= limit else small
-    return big.join(side, list(on), how)
+    limit = max_bytes if max_bytes is not None else broadcast_limit(big)
+    if measured_bytes(small) <= limit:
+        return big.join(F.broadcast(small), list(on), how)
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)).cast("int"))
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

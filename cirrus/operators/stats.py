@@ -1,20 +1,18 @@
 """Exact and approximate per-group statistics used to fill missing values.
 
-Two exact plans give the same results.  With few input partitions Spark's built-in
-``median`` and ``mode`` run as one aggregate: each group's buffer is the map of its
-distinct values to counts, and all map partitions' buffers of a group are merged in
-one task.  That merge grows with partitions x distinct values, so for large inputs a
-station holding a third of all rows would be one long task.  There the distributed
-histogram takes over: rows are counted per (group, measure, value) with a map-side
-partial aggregate, the shuffle spreads even a hot group over many tasks by value, and
-only the distinct values of one group and measure meet in a window that finds the
-middle ranks from running counts.  That set is bounded by the measurement resolution,
-not by the number of rows, and the window spills to disk when it must.
+Exact statistics come from a distributed histogram: rows are counted per (group, measure,
+value) with a map-side partial aggregate, the shuffle spreads even a hot group over many
+tasks by value, and only the distinct values of one group and measure meet in a window
+that finds the middle ranks from running counts. That set is bounded by the measurement
+resolution, not by the number of rows, and the window spills to disk when it must.
+
+``strategy="merge"`` asks for Spark's built-in ``median`` and ``mode`` instead, with the same
+results. It merges all partial buffers of a group in one task, which is quicker where no
+group is large.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,11 +20,6 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.text import nan_to_null
 
-# Above this many input partitions the per-group merge of Spark's built-in exact
-# median (map partitions x distinct values in one task per group) is replaced by the
-# distributed histogram.
-MERGE_PARTITION_LIMIT = 1000
-
 _M = "_measure"
 _V = "_value"
 _N = "_count"
@@ -81,31 +74,10 @@ def widen(longform: DataFrame, keys: Sequence[str], columns: Sequence[str], valu
     return longform.agg(*aggs)
 
 
-def estimated_partitions(df: DataFrame) -> int:
-    """Map partitions the input will have: its estimated size over the scan split size.
-
-    Read from the optimised plan's statistics, so nothing is executed.
-    """
-    spark = df.sparkSession
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    split_conf = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
-    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(split_conf))
-    return max(1, math.ceil(size / max(int(split), 1)))
-
-
-def use_histogram(df: DataFrame, strategy: str = "auto") -> bool:
-    """Whether exact statistics should use the distributed histogram.
-
-    ``auto`` picks it when the input is estimated to span more than
-    ``MERGE_PARTITION_LIMIT`` map partitions (``spark.cirrus.stats.mergePartitionLimit``
-    overrides the limit); ``histogram`` and ``merge`` force one plan.
-    """
-    if strategy not in ("auto", "histogram", "merge"):
+def _by_histogram(strategy: str) -> bool:
+    if strategy not in ("histogram", "merge"):
         raise ValueError(f"unknown statistics strategy: {strategy}")
-    if strategy != "auto":
-        return strategy == "histogram"
-    limit = int(df.sparkSession.conf.get("spark.cirrus.stats.mergePartitionLimit", str(MERGE_PARTITION_LIMIT)))
-    return estimated_partitions(df) > limit
+    return strategy == "histogram"
 
 
 def merged_statistics(
@@ -123,10 +95,10 @@ def merged_statistics(
 
 
 def exact_medians(
-    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), strategy: str = "auto"
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), strategy: str = "histogram"
 ) -> DataFrame:
     """One row per group with the exact median of each column (null and NaN skipped)."""
-    if not use_histogram(df, strategy):
+    if not _by_histogram(strategy):
         return merged_statistics(df, columns, (), keys)
     counts = value_counts(df, columns, keys)
     return widen(medians_from_counts(counts, keys), keys, columns, "median")
@@ -157,17 +129,16 @@ def medians_and_modes(
     median_columns: Sequence[str],
     mode_columns: Sequence[str],
     keys: Sequence[str] = (),
-    strategy: str = "auto",
+    strategy: str = "histogram",
 ) -> DataFrame:
     """One row per group: exact medians of ``median_columns`` and modes of ``mode_columns``.
 
     A single pass counts rows per (group, column, value) for numbers and categories
     alike (one scan, one partially aggregated shuffle).  The numeric histograms go
     through the running-count window; the category counts go straight to the final
-    per-group aggregate, which picks every statistic at once.  With few input
-    partitions (see :func:`use_histogram`) Spark's built-in aggregates do it in one pass.
+    per-group aggregate, which picks every statistic at once.
     """
-    if not use_histogram(df, strategy):
+    if not _by_histogram(strategy):
         return merged_statistics(df, median_columns, mode_columns, keys)
     keys = list(keys)
     text = "_text"

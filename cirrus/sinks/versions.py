@@ -1,8 +1,9 @@
 """Folders of committed versions: atomic replace and append without deleting anything.
 
-A dataset lives in ``<root>/v<seq>-<kind>-<token>/``.  Spark's file committer writes
+A dataset lives in ``<root>/v<seq>-<kind>-<token>-<attempt>/``.  Spark's file committer writes
 ``_SUCCESS`` into a folder only after every file of the job is in place, so a folder
-without it — a write that was stopped — is simply never read.  The current content is
+without it — a write that was stopped — is simply never read, and since each attempt has a
+folder of its own, it does not stand in the way when the write is repeated.  The current content is
 the latest committed ``base`` plus every committed ``delta`` after it.  Replacing
 writes a new base, appending writes a delta; earlier versions stay for readers that
 are still using them.  One writer per dataset is assumed.
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_NAME = re.compile(r"^v(\d{10})-(base|delta)-([0-9a-f]+)$")
+_NAME = re.compile(r"^v(\d{10})-(base|delta)-([0-9a-f]+)(?:-[0-9a-f]+)?$")
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,12 @@ class VersionedFolder:
     def _next(self, kind: str, token: str | None = None) -> str:
         versions = self.committed()
         seq = (versions[-1].seq + 1) if versions else 1
-        return f"{self.root}/v{seq:010d}-{kind}-{token or uuid.uuid4().hex[:12]}"
+        attempt = uuid.uuid4().hex[:12]
+        return f"{self.root}/v{seq:010d}-{kind}-{f'{token}-{attempt}' if token else attempt}"
 
     def has_token(self, token: str) -> bool:
         """True when a committed version was written with ``token`` (e.g. a batch id)."""
-        return any(v.path.rstrip("/").endswith(f"-{token}") for v in self.committed())
+        return any(_NAME.match(v.path.rstrip("/").rsplit("/", 1)[-1])[3] == token for v in self.committed())
 
     def write(self, df: DataFrame, kind: str = "base", token: str | None = None) -> str:
         """Commit ``df`` as a new version (``base`` replaces, ``delta`` appends).

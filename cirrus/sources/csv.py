@@ -34,13 +34,17 @@ def null_tokens(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     )
 
 
+#: Text that is a number. A cast alone would also take codes such as ``12D``.
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))\s*$"
+
+
 def infer_types(df: DataFrame) -> dict[str, str]:
     """``bigint``, ``double`` or ``string`` per text column, from one aggregate."""
     checks = []
     for c in df.columns:
         present = F.col(c).isNotNull()
         checks.append(F.count_if(present & F.col(c).try_cast("bigint").isNull()).alias(f"{c}\u0000i"))
-        checks.append(F.count_if(present & F.col(c).try_cast("double").isNull()).alias(f"{c}\u0000d"))
+        checks.append(F.count_if(present & ~F.col(c).rlike(NUMBER)).alias(f"{c}\u0000d"))
     row = df.agg(*checks).first()
     types = {}
     for c in df.columns:
@@ -55,7 +59,7 @@ def infer_types(df: DataFrame) -> dict[str, str]:
 
 def read_csv_inferred(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFrame:
     """Headered CSV files at ``path`` with tokens as null and inferred column types."""
-    text = null_tokens(spark.read.options(**READ_OPTIONS).csv(path), tokens).cache()
+    text = null_tokens(spark.read.options(**READ_OPTIONS).csv(path), tokens)
     types = infer_types(text)
     return text.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 

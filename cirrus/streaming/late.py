@@ -1,9 +1,9 @@
 """Daily means that close after a lateness allowance, with late readings diverted.
 
 Each station keeps its own event-time watermark: the latest reading time it has seen
-minus the allowance.  A reading older than the station's watermark (as it stood before
-the micro-batch) is late and goes to the late-data table; the others join their open
-day.  A day closes, and its row is emitted once, when its end falls behind the
+minus the allowance.  A reading whose day ended at or before the station's watermark (as
+it stood before the micro-batch) is late and goes to the late-data table; the others join
+their open day.  A day closes, and its row is emitted once, when its end falls behind the
 watermark.  The state of a station is its open days only — at most allowance-many days
 of readings — so it stays bounded however long the stream runs.  Repeated deliveries of
 a record inside an open day are counted once.
@@ -38,7 +38,7 @@ _DAY_US = 86_400_000_000
 def _close_days(allowance_us: int):
     """State function: split late readings off, fold the rest into open days, close days.
 
-    Works on whole pandas batches; Python only loops over a station's open days.
+    Takes one pandas batch at a time; Python only loops over a station's open days.
     """
     columns = [f.split()[0] for f in OUTPUT_SCHEMA.split(", ")]
 
@@ -47,29 +47,29 @@ def _close_days(allowance_us: int):
         max_us, days = state.get if state.exists else (None, [])
         open_days = {d[0]: dict(zip(_DAY_FIELDS, d)) for d in (days or [])}
         watermark = None if max_us is None else max_us - allowance_us
-        pdf = pd.concat(list(batches), ignore_index=True)
-        us = pdf["observed_at"].astype("datetime64[us]").astype("int64")
-        late_mask = (us < watermark) if watermark is not None else pd.Series(False, index=pdf.index)
-        late = pdf[late_mask]
-        fresh = pdf[~late_mask].assign(_day=pd.to_datetime(pdf.loc[~late_mask, "observed_at"]).dt.date)
         newest = max_us
-        if len(fresh):
-            batch_max = int(us[~late_mask].max())
-            newest = batch_max if max_us is None else max(max_us, batch_max)
-        for day, grp in fresh.groupby("_day"):
-            acc = open_days.setdefault(day, {"day": day, "ids": [], "n": 0, "st": 0.0, "ct": 0, "sh": 0.0,
-                                             "ch": 0, "sw": 0.0, "cw": 0})
-            seen = set(acc["ids"])
-            grp = grp.drop_duplicates("obs_id")
-            grp = grp[~grp["obs_id"].isin(seen)]
-            acc["ids"] = list(acc["ids"]) + [int(i) for i in grp["obs_id"]]
-            acc["n"] += len(grp)
-            for col, s_, c_ in (("temperature_c", "st", "ct"), ("humidity", "sh", "ch"), ("wind_speed_kmh", "sw", "cw")):
-                vals = grp[col].dropna()
-                acc[s_] += float(vals.sum())
-                acc[c_] += int(len(vals))
-        out = [("late", station, None, None, None, None, None, int(i), t, r)
-               for i, t, r in zip(late["obs_id"], late["observed_at"], late["received_at"])]
+        for pdf in batches:
+            us = pdf["observed_at"].astype("datetime64[us]").astype("int64")
+            closed = (us // _DAY_US + 1) * _DAY_US <= watermark if watermark is not None else pd.Series(False, index=pdf.index)
+            late, fresh = pdf[closed], pdf[~closed]
+            if len(late):
+                rows = zip(late["obs_id"], late["observed_at"], late["received_at"])
+                yield pd.DataFrame([("late", station, *[None] * 5, int(i), t, r) for i, t, r in rows], columns=columns)
+            if len(fresh):
+                batch_max = int(us[~closed].max())
+                newest = batch_max if newest is None else max(newest, batch_max)
+            for day, grp in fresh.groupby(pd.to_datetime(fresh["observed_at"]).dt.date):
+                acc = open_days.setdefault(day, {"day": day, "ids": [], "n": 0, "st": 0.0, "ct": 0, "sh": 0.0,
+                                                 "ch": 0, "sw": 0.0, "cw": 0})
+                grp = grp.drop_duplicates("obs_id")
+                grp = grp[~grp["obs_id"].isin(set(acc["ids"]))]
+                acc["ids"] = list(acc["ids"]) + [int(i) for i in grp["obs_id"]]
+                acc["n"] += len(grp)
+                for col, s_, c_ in (("temperature_c", "st", "ct"), ("humidity", "sh", "ch"), ("wind_speed_kmh", "sw", "cw")):
+                    vals = grp[col].dropna()
+                    acc[s_] += float(vals.sum())
+                    acc[c_] += int(len(vals))
+        out = []
         limit = None if newest is None else newest - allowance_us
         for day in sorted(open_days):
             end_us = int(pd.Timestamp(day).value // 1000) + _DAY_US

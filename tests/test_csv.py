@@ -6,7 +6,7 @@ import tempfile
 
 from cirrus.schema import DAILY_SCHEMA
 from cirrus.sinks.csv import read_csv, write_csv
-from cirrus.sources.csv import read_csv_inferred
+from cirrus.sources.csv import infer_types, read_csv_inferred
 
 
 def test_tokens_and_inferred_types(spark):
@@ -29,3 +29,8 @@ def test_export_round_trip_and_replace(spark):
     write_csv(df, folder)
     back = read_csv(spark, folder, cols)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_codes_that_end_in_a_letter_stay_text(spark):
+    rows = spark.createDataFrame([("12D", "1.5", "3", "-1e3"), ("7F", None, "4", "inf")], "a string, b string, c string, d string")
+    assert infer_types(rows) == {"a": "string", "b": "double", "c": "bigint", "d": "double"}

@@ -5,10 +5,11 @@ import os
 import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cirrus.operators import weather
-from cirrus.operators.joins import join_small
+from cirrus.operators.joins import broadcast_limit, join_small, measured_bytes
 from cirrus.operators.ordering import top_k
 from cirrus.sources.tables import read_table
 
@@ -78,6 +79,37 @@ def test_small_side_broadcast_only_under_the_limit(spark):
     assert sorted(fast.collect()) == sorted(slow.collect())
 
 
+@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("10MB", 10 << 20), ("1m", 1 << 20), ("64k", 64 << 10), ("5000b", 5000), ("77", 77)])
+def test_broadcast_limit_is_read_as_spark_reads_it(spark, setting, limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    try:
+        assert broadcast_limit(spark.range(1)) == limit
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_arrays_count_with_their_length(spark):
+    rows = spark.range(10).select("id", F.sequence(F.lit(1000), F.lit(1999)).alias("a"))
+    assert measured_bytes(rows) > 10 * 1000 * 4
+    assert measured_bytes(rows.limit(0)) == 0
+
+
+def test_a_hot_key_is_dealt_anew_after_the_join(spark):
+    big = spark.range(3000).select(F.when(F.col("id") % 50 == 0, 2).otherwise(1).alias("k"), (F.col("id") % 9).alias("day"), F.col("id").alias("v"))
+    small = spark.createDataFrame([(1, 5), (2, 6)], "k int, w int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_small(big, small, ["k"])
+        plan = plan_of(joined.groupBy("k", "day").agg(F.sum("w")))
+        tasks = joined.groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert re.search(r"hashpartitioning\(k#\d+, day#\d+L?, ", plan) and "Broadcast" not in plan
+    assert tasks > 4
+
+
 def test_results_do_not_depend_on_partition_count(spark, data_root):
     from cirrus.plans import readings, summaries
     from tests.compare import spark_rows

@@ -61,25 +61,9 @@ def test_histogram_and_merge_plans_agree(keyed):
     assert tuple(whole_a) == tuple(whole_b)
 
 
-def test_partition_estimate_follows_input_size(spark, data_root):
-    from cirrus.operators.stats import estimated_partitions
-
-    obs = read_table(spark, os.path.join(data_root, "sf0.1"), "observations")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
-    try:
-        assert estimated_partitions(obs) >= 5
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert estimated_partitions(obs) >= 1
-
-
-def test_histogram_chosen_for_many_partitions(spark):
-    from cirrus.operators.stats import use_histogram
-
-    df = spark.range(10, numPartitions=4)
-    assert not use_histogram(df)
-    spark.conf.set("spark.cirrus.stats.mergePartitionLimit", "0")
-    try:
-        assert use_histogram(df)
-    finally:
-        spark.conf.unset("spark.cirrus.stats.mergePartitionLimit")
+def test_statistics_default_to_the_histogram(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "k string, v double")
+    plan = exact_medians(df, ["v"], ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "median(" not in plan and "percentile" not in plan
+    with pytest.raises(ValueError, match="unknown"):
+        exact_medians(df, ["v"], ["k"], strategy="auto")

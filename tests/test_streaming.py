@@ -5,6 +5,7 @@ The readings are the seven made-up rows of the fixture, dropped as two files.
 
 import os
 import tempfile
+import time
 
 from cirrus.sinks.versions import VersionedFolder
 from cirrus.streaming import jobs
@@ -65,3 +66,42 @@ def test_late_readings_are_diverted_and_days_close_once(spark):
     late = [r["obs_id"] for r in VersionedFolder(spark, f"{root}/late").read().collect()]
     assert daily == {"2020-01-01": (1, 1.0), "2020-01-05": (1, 5.0)}
     assert late == [3]
+
+
+def test_a_late_reading_joins_its_day_while_that_is_open(spark):
+    from cirrus.streaming.late import late_data_daily_means
+    from tests.fixtures import reading
+
+    root = tempfile.mkdtemp(prefix="cirrus-late-")
+    days = [("2020-01-03 20:00", 1.0), ("2020-01-05 12:00", 5.0)], [("2020-01-03 06:00", 3.0)], [("2020-01-09 12:00", 7.0)]
+    for i, part in enumerate(days):  # the watermark stands at noon of 3 January when the second file lands
+        rows = [reading(10 * i + j, f"{time}:00.000 +0000", "rain", t, 0.0, 0.5, 1.0, 1.0, 1.0) for j, (time, t) in enumerate(part)]
+        drop(spark, rows, f"{root}/landing/d{i}")
+        late_data_daily_means(observation_stream(spark, f"{root}/landing"), f"{root}/daily", f"{root}/late", f"{root}/ckpt")
+    daily = {str(r["formatted_date"]): (r["readings"], r["avg_temperature_c"]) for r in VersionedFolder(spark, f"{root}/daily").read().collect()}
+    assert daily == {"2020-01-03": (2, 2.0), "2020-01-05": (1, 5.0)}
+    assert VersionedFolder(spark, f"{root}/late").read().count() == 0
+
+
+def test_a_file_with_an_old_date_lands(spark):
+    root = tempfile.mkdtemp(prefix="cirrus-stream-")
+    for i, age_days in enumerate((0, 30)):
+        drop(spark, SEVEN[i : i + 1], f"{root}/landing/d{i}")
+        for name in os.listdir(f"{root}/landing/d{i}"):
+            stamp = time.time() - age_days * 86400
+            os.utime(f"{root}/landing/d{i}/{name}", (stamp, stamp))
+        jobs.land_observations(observation_stream(spark, f"{root}/landing"), f"{root}/landed", f"{root}/ckpt")
+    assert spark.read.parquet(f"{root}/landed").count() == 2
+
+
+def test_a_batch_stopped_while_writing_is_replayed(spark):
+    root = tempfile.mkdtemp(prefix="cirrus-stream-")
+    sink, rows = jobs.UpdateSink(spark, f"{root}/out"), spark.createDataFrame([("a", 1)], "k string, n int")
+    sink(rows, 7)
+    (written,) = sink.folder.committed()
+    os.remove(f"{written.path.removeprefix('file:')}/_SUCCESS")  # as if the job had been stopped before its commit
+    assert sink.folder.read() is None
+    sink(rows, 7)
+    sink(rows, 7)
+    assert [tuple(r) for r in jobs.latest_rows(spark, f"{root}/out", ["k"]).collect()] == [("a", 1)]
+    assert len(sink.folder.committed()) == 1

@@ -4,6 +4,7 @@ ingest and the whole clean-summarise-load job."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cirrus.functions.text import station_key
 from cirrus.plans.jobs import run_weather_job
@@ -11,7 +12,7 @@ from cirrus.runtime import run_folder
 from cirrus.schema import CSV_COLUMNS, DAILY_SCHEMA
 from cirrus.sinks.targets import TargetTable
 from cirrus.sinks.versions import VersionedFolder
-from cirrus.sources.archives import archive_lines, archive_members, line_problems, typed_readings
+from cirrus.sources.archives import archive_lines, archive_members, line_problems, line_reasons, typed_readings
 from cirrus.sources.tables import read_table
 
 LANDED_SCHEMA = (
@@ -29,9 +30,14 @@ def scan_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land(spark: SparkSession, archives: DataFrame, landed: VersionedFolder) -> DataFrame:
-    """Unpack and type ``archives`` and commit their readings as one append to ``landed``."""
-    landed.append(typed_readings(archive_lines(archives)))
-    return landed.read(LANDED_SCHEMA)
+    """Unpack and type ``archives`` and commit their readings as one append to ``landed``.
+
+    The same append holds one row without a member per archive, which records that it was
+    ingested even if it had no data lines.
+    """
+    readings = typed_readings(archive_lines(archives))
+    landed.append(readings.unionByName(archives.select("archive_name"), allowMissingColumns=True))
+    return landed.read(LANDED_SCHEMA).where("member is not null")
 
 
 def archive_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -50,25 +56,22 @@ def archive_line_quarantine(spark: SparkSession, data_dir: str, root: str | None
     staged = VersionedFolder(spark, f"{root}/stages/lines")
     staged.replace(archive_lines(read_table(spark, data_dir, "archives")))
     lines = staged.read()
-    problems = line_problems(lines)
     side = VersionedFolder(spark, f"{root}/quarantine")
-    side.replace(problems)
-    bad = side.read()
-    good = lines.join(bad.select(*TIEBREAK).distinct(), list(TIEBREAK), "left_anti")
+    side.replace(line_problems(lines))
+    good = lines.where(F.size(line_reasons()) == 0)
     VersionedFolder(spark, f"{root}/landed").append(typed_readings(good))
-    return bad
+    return side.read()
 
 
 def ingest_new_archives(spark: SparkSession, archives: DataFrame, landed: VersionedFolder) -> DataFrame:
     """Land only archives whose names are not in ``landed`` yet; returns the landed table.
 
-    The landed rows carry their archive's name, so what was ingested and the rows
-    themselves are committed together: a run stopped before its commit leaves no trace,
+    The names of ingested archives are committed together with their rows: a run stopped before its commit leaves no trace,
     and the next run ingests those archives again, once.
     """
     current = landed.read(LANDED_SCHEMA)
     if current is not None:
-        done = current.select("archive_name").distinct()
+        done = current.where("member is null").select("archive_name")
         archives = archives.join(done, "archive_name", "left_anti")
     return land(spark, archives, landed)
 

@@ -14,7 +14,7 @@ from cirrus.operators import weather
 from cirrus.operators.joins import join_small
 from cirrus.operators.quality import daily_rules, group_verdicts
 from cirrus.plans.jobs import MONTHLY_BARE_SCHEMA, stage
-from cirrus.plans.quality import reading_violations
+from cirrus.plans.quality import judged_readings, violations
 from cirrus.runtime import run_folder
 from cirrus.schema import DAILY_COLUMNS, DAILY_SCHEMA, MONTHLY_LABEL_SCHEMA
 from cirrus.sinks.targets import PartitionedTargetTable, TargetTable
@@ -116,10 +116,8 @@ def quarantine_and_pass(spark: SparkSession, data_dir: str, root: str | None = N
     """
     root = root or run_folder(spark, "quarantine")
     obs = read_table(spark, data_dir, "observations")
-    violations = reading_violations(obs, read_table(spark, data_dir, "stations"))
+    judged = judged_readings(obs, read_table(spark, data_dir, "stations"))
     folder = VersionedFolder(spark, f"{root}/quarantine")
-    folder.replace(violations)
-    quarantine = folder.read()
-    passed = obs.join(quarantine.select("obs_id").distinct(), "obs_id", "left_anti")
-    VersionedFolder(spark, f"{root}/passed").replace(passed)
-    return quarantine
+    folder.replace(violations(judged))
+    VersionedFolder(spark, f"{root}/passed").replace(judged.where(F.size("_reasons") == 0).select(*obs.columns))
+    return folder.read()

@@ -46,6 +46,13 @@ class TargetTable:
             raise FileNotFoundError(f"no committed table at {self.path}")
         return df
 
+    def publish(self, name: str) -> None:
+        """Make the committed rows readable in the session's SQL as the view ``name``.
+
+        The view keeps showing what was committed when it was published.
+        """
+        self.read().createOrReplaceTempView(name)
+
     def _conform(self, df: DataFrame) -> DataFrame:
         """Columns by name, in the table's order and types; absent ones are an error."""
         missing = [f.name for f in self.schema.fields if f.name not in df.columns]

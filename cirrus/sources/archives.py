@@ -188,8 +188,8 @@ def ingest_archives(archives: DataFrame) -> DataFrame:
     return typed_readings(archive_lines(archives))
 
 
-def line_problems(lines: DataFrame) -> DataFrame:
-    """One row per data line and rule it breaks: short_line, long_line or no_time."""
+def line_reasons() -> F.Column:
+    """The rules a data line breaks, as an array: short_line, long_line or no_time."""
     width = len(CSV_COLUMNS)
     date = F.col("f0")
     reasons = F.array(
@@ -197,6 +197,9 @@ def line_problems(lines: DataFrame) -> DataFrame:
         F.when(F.col("n_fields") > width, F.lit("long_line")),
         F.when(missing_token(date) | parse_utc(date).isNull(), F.lit("no_time")),
     )
-    return lines.select(
-        "archive_name", "member", "line", F.explode(F.array_compact(reasons)).alias("reason"), "raw"
-    )
+    return F.array_compact(reasons)
+
+
+def line_problems(lines: DataFrame) -> DataFrame:
+    """One row per data line and rule it breaks."""
+    return lines.select("archive_name", "member", "line", F.explode(line_reasons()).alias("reason"), "raw")

@@ -98,3 +98,17 @@ def test_zip_folder_reader(spark, tmp_path):
     assert [(r["archive_name"], r["line"], r["temperature_c"]) for r in rows] == [("one.zip", 2, 5.0)]
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         archive_files(spark, str(tmp_path / "missing")).collect()
+
+
+def test_an_archive_is_ingested_once(spark, tmp_path):
+    from cirrus.plans.archives import LANDED_SCHEMA, ingest_new_archives
+    from cirrus.sinks.versions import VersionedFolder
+
+    empty = spark.createDataFrame([("c.zip", make_zip({"README.txt": "no readings\n"}))], "archive_name string, content binary")
+    both = archives_df(spark).select("archive_name", "content").unionByName(empty)
+    landed = VersionedFolder(spark, str(tmp_path / "landed"))
+    ingest_new_archives(spark, both.where("archive_name != 'b.zip'"), landed)
+    rows = ingest_new_archives(spark, both, landed)
+    assert rows.count() == rows.select("archive_name", "member", "line").distinct().count() == 5
+    names = landed.read(LANDED_SCHEMA).where("member is null").select("archive_name").collect()
+    assert sorted(r["archive_name"] for r in names) == ["a.zip", "b.zip", "c.zip"]

@@ -153,3 +153,11 @@ def test_partitioned_append_and_uncommitted_write(spark):
     values = sorted((r["station_code"], str(r["formatted_date"]), r["value"]) for r in t.read().collect())
     assert values == [("A", "2020-01-01", 9.0), ("A", "2020-01-02", 1.0), ("A", "2020-01-02", 1.0),
                       ("B", "2020-01-01", 9.0), ("B", "2020-01-02", 1.0), ("B", "2020-01-02", 1.0)]
+
+
+def test_a_published_target_answers_sql(spark):
+    t = fresh(spark)
+    t.append_with_ids(new_rows(spark, [1, 2], 1.5), ["station_code", "formatted_date"], "loaded_at")
+    t.publish("daily_published")
+    rows = spark.sql("SELECT station_code, sum(value) AS total, max(id) AS last FROM daily_published GROUP BY 1 ORDER BY 1").collect()
+    assert [tuple(r) for r in rows] == [("A", 3.0, 2), ("B", 3.0, 4)]

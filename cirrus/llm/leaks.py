@@ -4,13 +4,14 @@ Benchmark passages are weighted by how rare their words are in the corpus (TF-ID
 hashed words) and projected onto their leading singular vectors, found by a distributed
 randomised decomposition. Windows of every document are projected alike. What a window
 says besides a benchmark passage mostly vanishes in that projection, so the cosine finds
-passages within longer texts. Candidates are then compared word by word: the longest common
-subsequence must cover most of the item and its answer.
+passages within longer texts. Runs of words shared with a passage are candidates as well, so
+a copy is found whatever stands around it. Candidates are then compared word by word: the
+longest common subsequence must cover most of the item and its answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ BLOCK_WORDS, WINDOWS = 8, (2, 4, 8)
 CANDIDATE_COSINE = 0.55
 #: A candidate window also carries this share of the passage's latent weight, in its direction.
 CANDIDATE_WEIGHT = 0.6
+#: This many words in a row, shared with a passage, make a candidate whatever its cosine.
+RUN_WORDS = 5
 #: Shares of a passage, and of its answer, that the common subsequence must cover.
 COVERED, ANSWERED = 0.7, 0.5
 #: Without an answer column, the last share of an item's words stands for the answer.
@@ -40,6 +43,19 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
+def _words(texts: Sequence[str | None]) -> Words:
+    """Words of the texts in one case; the hashes alone would fold only A-Z."""
+    return Words([text and text.casefold() for text in texts], NOT_LETTERS)
+
+
+def _runs(hashes: np.ndarray) -> np.ndarray:
+    """A hash of the RUN_WORDS words that start at each word; none for the last few."""
+    total = np.zeros(max(len(hashes) - RUN_WORDS + 1, 0), np.uint64)
+    for i in range(RUN_WORDS if len(total) else 0):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(total) + i]
+    return total
+
+
 def rarity(documents: DataFrame) -> np.ndarray:
     """Inverse document frequency of each hashed word over all documents."""
 
@@ -47,7 +63,7 @@ def rarity(documents: DataFrame) -> np.ndarray:
         seen, texts = np.zeros((1 << WORD_BITS) + 1, np.int64), 0
         for batch in batches:
             for _, run in buffers(text.as_py() for text in batch.column(0)):
-                words = Words(run, NOT_LETTERS)
+                words = _words(run)
                 cells = _cells(words.hashes())
                 for start, end in zip(words.offsets[:-1], words.offsets[1:], strict=True):
                     seen[np.unique(cells[start:end])] += 1
@@ -71,7 +87,7 @@ def _passages(benchmark: DataFrame) -> DataFrame:
             texts, answers = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             rows = []
             for item, text, answer in zip(batch.column(0).to_pylist(), texts, answers, strict=True):
-                scan = Words([text, answer], NOT_LETTERS)
+                scan = _words([text, answer])
                 hashes = scan.hashes().view(np.int64)
                 last = len(hashes) - scan.offsets[1] or int(np.ceil(ANSWER_SHARE * len(hashes)))
                 pieces = -(-len(hashes) // PASSAGE_WORDS)
@@ -183,6 +199,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_cosine: float =
     ``benchmark`` has item_id, text and perhaps answer; without that column the end of the
     item stands for its answer. ``covered`` is the share of the passage found in order.
     Words are runs of letters in any case, so punctuation and layout do not matter.
+    ``least_cosine`` bounds the search by meaning; word-for-word copies of five words or more
+    are found without it.
 
     Null, empty and wordless texts hold nothing, on either side. Repeated rows give repeated
     results; an empty table on either side gives none. Other columns are ignored.
@@ -207,27 +225,51 @@ def _search(documents: DataFrame, block: list[Passage], vectors: np.ndarray, lea
     wanted = np.stack([vectors[own].sum(0) for own in cells])
     weights = _lengths(wanted)
     wanted = (wanted / weights[:, None]).T
+    runs = [_runs(np.array(passage.words, np.int64).view(np.uint64)) for passage in block]
+    run_keys = np.concatenate(runs)
+    run_places = np.array([(number, at) for number, own in enumerate(runs) for at in range(len(own))], np.int64).reshape(-1, 2)
+    order = np.argsort(run_keys, kind="stable")
+    run_keys, run_places = run_keys[order], run_places[order]
+
+    def copies(hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
+        """Text, passage and the passage's first word there, for every run of words that they share."""
+        if not len(run_keys):
+            return set()
+        own = _runs(hashes)
+        first = np.searchsorted(run_keys, own)
+        shared = np.flatnonzero(run_keys[np.minimum(first, len(run_keys) - 1)] == own)
+        last = np.searchsorted(run_keys, own[shared], side="right")
+        texts = np.searchsorted(offsets, shared, side="right") - 1
+        found = zip(texts.tolist(), shared.tolist(), first[shared].tolist(), last.tolist(), strict=True)
+        return {(text, passage, word - at) for text, word, low, high in found for passage, at in run_places[low:high].tolist()}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column(0), []
             for first, run in buffers(text.as_py() for text in batch.column(1)):
-                words = Words(run, NOT_LETTERS)
+                words = _words(run)
                 if not len(words.starts):
                     continue
+                hashes, best = words.hashes(), {}
+
+                def compare(text: int, passage: int, start: int, end: int, cosine: float) -> None:
+                    covered = _covered(block[passage], hashes.view(np.int64), words.offsets[text : text + 2], start, end)
+                    if covered:
+                        key = (text, block[passage].item)
+                        best[key] = max(best.get(key, (0.0, 0.0)), (covered, cosine))
+
+                for text, passage, start in copies(hashes, words.offsets):
+                    end = min(start + len(block[passage].words), words.offsets[text + 1])
+                    own = vectors[_cells(hashes[max(start, words.offsets[text]) : end])].sum(0)
+                    compare(text, passage, start, end, float(own @ wanted[:, passage] / _lengths(own[None])[0]))
                 found, starts, ends = _windows(words, vectors)
-                hashes, best = words.hashes().view(np.int64), {}
                 for at in range(0, len(found), 8192):
                     along = found[at : at + 8192] @ wanted  # cosine times the window's own length
                     lengths = _lengths(found[at : at + 8192])
                     near = (along >= CANDIDATE_WEIGHT * weights) & (along >= least_cosine * lengths[:, None])
                     for window, passage in zip(*np.nonzero(near), strict=True):
-                        cosine = float(along[window, passage] / lengths[window])
                         text = int(np.searchsorted(words.offsets, starts[at + window], side="right")) - 1
-                        covered = _covered(block[passage], hashes, words.offsets[text : text + 2], starts[at + window], ends[at + window])
-                        if covered:
-                            key = (text, block[passage].item)
-                            best[key] = max(best.get(key, (0.0, 0.0)), (covered, cosine))
+                        compare(text, passage, starts[at + window], ends[at + window], float(along[window, passage] / lengths[window]))
                 rows += [(ids[first + text].as_py(), item, cosine, covered) for (text, item), (covered, cosine) in best.items()]
             columns = list(zip(*rows, strict=True)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())

@@ -170,3 +170,17 @@ def test_leaks_and_paraphrases(spark):
     benchmark = spark.createDataFrame([*((i, " ".join(w)) for i, w in enumerate(items)), (8, None), (9, "")], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(documents, benchmark).collect()} == {(50, 0), (51, 1)}
     assert leaks.drop_leaks(documents, benchmark).count() == len(rows) - 2
+
+
+def test_copies_count_whatever_surrounds_them(spark):
+    rng = random.Random(6)
+    items = [["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(22)] for _ in range(60)]
+    documents = []
+    for i in range(40):  # a whole item between pieces of many others
+        around = [word for _ in range(30) for word in rng.choice(items[40:])[:4]]
+        documents.append((i, " ".join(around[: 53 + i % 16] + items[i] + around[53:])))
+    items.append("ñandú él óxido über señal año última ámbar élite ígneo".split())
+    documents.append((60, " ".join(items[60]).upper()))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    found = leaks.find_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"), benchmark).collect()
+    assert {(i, i) for i, _ in documents} <= {(r.doc_id, r.item_id) for r in found if r.covered == 1}

@@ -6,7 +6,7 @@ randomised decomposition. Windows of every document are projected alike. What a
 says besides a benchmark passage mostly vanishes in that projection, so the cosine finds
 passages within longer texts. Runs of words shared with a passage are candidates as well, so
 a copy is found whatever stands around it. Candidates are then compared word by word: the
-longest common subsequence must cover most of the item and its answer.
+longest common subsequence must cover most of the item and, where it has one, its answer.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cirrus.llm.words import NOT_LETTERS, Words, buffers
+from cirrus.llm.words import Words, buffers
 
 #: Hashed words, singular vectors kept, and spare ones that make the random projection accurate.
 WORD_BITS, RANK, SPARE = 16, 64, 16
@@ -35,8 +35,8 @@ CANDIDATE_WEIGHT = 0.6
 RUN_WORDS = 5
 #: Shares of a passage, and of its answer, that the common subsequence must cover.
 COVERED, ANSWERED = 0.7, 0.5
-#: Without an answer column, the last share of an item's words stands for the answer.
-ANSWER_SHARE = 0.25
+#: All ASCII characters but letters and digits, by byte: items may differ in their numbers only.
+BETWEEN_WORDS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 def _words(texts: Sequence[str | None]) -> Words:
     """Words of the texts in one case; the hashes alone would fold only A-Z."""
-    return Words([text and text.casefold() for text in texts], NOT_LETTERS)
+    return Words([text and text.casefold() for text in texts], BETWEEN_WORDS)
 
 
 def _runs(hashes: np.ndarray) -> np.ndarray:
@@ -89,7 +89,7 @@ def _passages(benchmark: DataFrame) -> DataFrame:
             for item, text, answer in zip(batch.column(0).to_pylist(), texts, answers, strict=True):
                 scan = _words([text, answer])
                 hashes = scan.hashes().view(np.int64)
-                last = len(hashes) - scan.offsets[1] or int(np.ceil(ANSWER_SHARE * len(hashes)))
+                last = len(hashes) - scan.offsets[1]
                 pieces = -(-len(hashes) // PASSAGE_WORDS)
                 for piece, words in enumerate(np.array_split(hashes, pieces) if pieces else ()):
                     rows.append((item, words, min(last, len(words)) if piece == pieces - 1 else 0))
@@ -196,9 +196,9 @@ def _windows(words: Words, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_cosine: float = CANDIDATE_COSINE) -> DataFrame:
     """Documents that hold a benchmark passage: doc_id, item_id, cosine and covered, one row per pair.
 
-    ``benchmark`` has item_id, text and perhaps answer; without that column the end of the
-    item stands for its answer. ``covered`` is the share of the passage found in order.
-    Words are runs of letters in any case, so punctuation and layout do not matter.
+    ``benchmark`` has item_id, text and perhaps answer. A document must hold the answer too
+    where an item has one. ``covered`` is the share of the passage found in order. Words are
+    runs of letters and digits in any case, so punctuation and layout do not matter.
     ``least_cosine`` bounds the search by meaning; word-for-word copies of five words or more
     are found without it.
 

@@ -184,3 +184,15 @@ def test_copies_count_whatever_surrounds_them(spark):
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
     found = leaks.find_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"), benchmark).collect()
     assert {(i, i) for i, _ in documents} <= {(r.doc_id, r.item_id) for r in found if r.covered == 1}
+
+
+def test_numbers_tell_items_apart(spark):
+    rng = random.Random(7)
+    filler = " ".join("".join(rng.choices("qrstuvwxyz", k=5)) for _ in range(60))
+    question = "a train leaves at noon with carriages full of apples and how many remain"
+    series = "3 14 15 92 65 35 89 79 32 38"
+    whole = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(20)]
+    documents = [(1, f"{filler} {question} 42. {filler}"), (2, f"{filler} {series} {filler}"), (3, f"{filler} {' '.join(whole[:15])} {filler}")]
+    benchmark = [(1, question, "42"), (2, question, "57"), (3, series, None), (4, " ".join(whole), None)]
+    found = leaks.find_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"), spark.createDataFrame(benchmark, "item_id bigint, text string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 3), (3, 4)}

@@ -290,6 +290,10 @@ def _covered(passage: Passage, hashes: np.ndarray, text: np.ndarray, start: int,
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with their own columns."""
-    leaked = find_leaks(documents, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    """The documents that hold no benchmark passage, with their own columns.
+
+    Each row is judged by its own text, so a missing or repeated id does not matter.
+    """
+    digest = F.xxhash64("text")
+    leaked = find_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
+    return documents.join(leaked, digest == F.col("_leaked"), "left_anti")

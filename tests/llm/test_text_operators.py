@@ -196,3 +196,12 @@ def test_numbers_tell_items_apart(spark):
     benchmark = [(1, question, "42"), (2, question, "57"), (3, series, None), (4, " ".join(whole), None)]
     found = leaks.find_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"), spark.createDataFrame(benchmark, "item_id bigint, text string, answer string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 3), (3, 4)}
+
+
+def test_leaks_are_dropped_row_by_row(spark):
+    rng = random.Random(8)
+    item, *clean = (" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(30)) for _ in range(4))
+    rows = [(None, f"{clean[0]} {item}"), (None, clean[0]), (7, f"{item} {clean[1]}"), (7, clean[1]), (None, None), (8, clean[2])]
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    kept = leaks.drop_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[3], rows[4], rows[5]], key=str)

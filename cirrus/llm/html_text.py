@@ -38,6 +38,12 @@ CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "t
 CLOSES |= {tag: ("p",) for tag in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 #: An end tag or implied end does not reach beyond these.
 SCOPES = frozenset("table td th button article section div body html ul ol dl".split())
+#: End tags of these blocks close whatever is open inside, up to the table or cell around them.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header "
+    "hgroup main menu nav ol search section summary ul".split()
+)
+TABLE_SCOPES = frozenset("table caption td th".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
@@ -88,7 +94,8 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             continue
         if found[1] or found[4]:
             above = open_now
-            while above.parent and above.tag != tag and not (above.tag in SCOPES and tag not in SCOPES):
+            stops = TABLE_SCOPES if tag in BLOCK_TAGS else () if tag in SCOPES else SCOPES
+            while above.parent and above.tag != tag and above.tag not in stops:
                 above = above.parent
             if above.tag == tag:
                 open_now = above.parent

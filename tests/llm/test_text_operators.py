@@ -205,3 +205,10 @@ def test_leaks_are_dropped_row_by_row(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
     kept = leaks.drop_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[3], rows[4], rows[5]], key=str)
+
+
+@pytest.mark.parametrize("menu", ["<nav><ul><li><a>x</a></nav>", "<header><div><a>x</a></header>", "<aside><section><dl><dt>x</aside>", "<form><div>x</form>"])
+def test_unclosed_blocks_end_with_the_menu_around_them(menu):
+    assert html_text.main_text(f"<body>{menu}<article><p>Some longer text in a block.</article>") == "Some longer text in a block."
+    cell = "<table><tr><td>Some longer text</div> in a cell.</td></tr></table>"
+    assert html_text.main_text(f"<body><div>{cell}<p>More of it.</p></div>") == "Some longer text in a cell.\nMore of it."

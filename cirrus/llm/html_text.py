@@ -26,12 +26,22 @@ INLINE_TAGS = frozenset(
 #: Elements that never belong to the article. A header inside an article holds its title.
 OUTSIDE_TAGS = frozenset("head nav footer aside form button select menu dialog svg".split()) | RAW_TAGS
 ARTICLE_TAGS = frozenset(["article", "main"])
-#: Words in class, id or role that mark a menu, notice, advert or reader comments.
+#: Names in class, id or role that mark a menu, notice, advert or reader comments.
 OUTSIDE_NAMES = frozenset(
     "ad ads adbox advert advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
     "related respond replies share sharing sidebar sitemap social sponsor sponsored subscribe widget".split()
 )
+#: What such a name may end in: "comments-area" is comments, "related-work" is not related pages.
+HOLDER_NAMES = frozenset(
+    "area articles author bar block body bottom box button buttons container content entries form group header heading icons inner item items "
+    "left link links list main media meta outer overlay panel placeholder posts primary reply right row secondary section signup slot "
+    "stories tabs text thread title toggle top trail unit widget widgets wrap wrapper".split()
+)
+#: "no-sidebar" and "has-sidebar" describe the page around or without one.
+LAYOUT_NAMES = frozenset("has hide no with without".split())
+#: Names of what is never the article, however long it is.
+NEVER_ARTICLE = frozenset("ad ads adbox advert advertisement advertising comment comments commentlist consent cookie cookies disqus replies".split())
 #: Elements that a new element of the same kind closes.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -56,13 +66,15 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tr
 class Element:
     """An element with its place in the tree and the sums its density is made of."""
 
-    __slots__ = ("tag", "parent", "outside", "children", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "outside", "children", "chars", "tags", "link_chars", "link_tags", "density", "name", "plain")
 
     def __init__(self, tag: str, parent: Element | None, outside: bool):
         self.tag, self.parent, self.outside = tag, parent, outside
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.name: str | None = None  # the name that marks it as outside the article
+        self.plain = 0  # characters outside links
 
 
 def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
@@ -73,12 +85,38 @@ def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
         while above.parent and above.tag not in ARTICLE_TAGS:
             above = above.parent
         return above.tag not in ARTICLE_TAGS
-    if not attributes or tag in ("html", "body") or tag in ARTICLE_TAGS:
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return bool(names) and not OUTSIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+    return tag not in ("html", "body") and tag not in ARTICLE_TAGS and bool(_HIDDEN.search(attributes))
+
+
+def _outside_name(attributes: str) -> str | None:
+    """The listed name that a class, id or role is or clearly ends in."""
+    for name in " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split():
+        parts = [part for part in re.split(r"[_-]+", name) if part]
+        while len(parts) > 1 and (parts[-1] in HOLDER_NAMES or parts[-1].isdigit()):
+            parts.pop()
+        if parts and parts[-1] in OUTSIDE_NAMES and LAYOUT_NAMES.isdisjoint(parts):
+            return parts[-1]
+    return None
+
+
+def _leave_out_named(root: Element, elements: list[Element]) -> None:
+    """Mark elements as outside by their names, except those that hold the page's article or most of its text."""
+    for element in reversed(elements):
+        element.plain += sum(len(child.strip()) for child in element.children if isinstance(child, str))
+        if element.outside or element.tag == "a":
+            element.plain = 0
+        if element.parent:
+            element.parent.plain += element.plain
+    articles = [element for element in elements if element.tag in ARTICLE_TAGS and not element.outside and not element.name]
+    above, around = max(articles, key=lambda element: element.plain, default=None), set()
+    while above:
+        around.add(id(above))
+        above = above.parent
+    for element in elements:
+        if element.parent and element.parent.outside:
+            element.outside = True
+        elif element.name and element.tag not in ("html", "body") and element.tag not in ARTICLE_TAGS and id(element) not in around:
+            element.outside = element.outside or element.name in NEVER_ARTICLE or 2 * element.plain <= root.plain
 
 
 def parse(html: str) -> tuple[Element, list[Element]]:
@@ -108,7 +146,9 @@ def parse(html: str) -> tuple[Element, list[Element]]:
                 above = above.parent
             if above.tag in CLOSES[tag]:
                 open_now = above.parent
-        element = Element(tag, open_now, _is_outside(tag, found[3] or found[6] or "", open_now))
+        attributes = found[3] or found[6] or ""
+        element = Element(tag, open_now, _is_outside(tag, attributes, open_now))
+        element.name = _outside_name(attributes) if attributes and not element.outside else None
         open_now.children.append(element)
         elements.append(element)
         if tag in RAW_TAGS:
@@ -118,6 +158,7 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             open_now = element
     if at < len(html) and not html.startswith("<", at):
         open_now.children.append(unescape(html[at:]))
+    _leave_out_named(root, elements)
     return root, elements
 
 

@@ -212,3 +212,12 @@ def test_unclosed_blocks_end_with_the_menu_around_them(menu):
     assert html_text.main_text(f"<body>{menu}<article><p>Some longer text in a block.</article>") == "Some longer text in a block."
     cell = "<table><tr><td>Some longer text</div> in a cell.</td></tr></table>"
     assert html_text.main_text(f"<body><div>{cell}<p>More of it.</p></div>") == "Some longer text in a cell.\nMore of it."
+
+
+@pytest.mark.parametrize("name", ["no-sidebar", "layout has-sidebar", "elementor-widget elementor-widget-theme-post-content", "sidebar-left", "related-work"])
+def test_names_of_the_layout_keep_the_text(name):
+    text = "Some longer text in a block, long enough to be the article of the page."
+    rest = '<div class="comments-area"><article class="comment-body"><p>Me too, and at much greater length than the article that all of this is about.</article></div>'
+    rest += '<div class="site-footer"><p>Imprint</div><div id="related-posts"><article><a>Another</a></article></div>'
+    assert html_text.main_text(f'<body><div class="{name}"><article><p>{text}</article></div>{rest}') == text
+    assert html_text.main_text(f'<body><div class="{name}"><p>{text}</p><p>{text}</p></div><div class="top-menu">Menu</div>') == f"{text}\n{text}"

@@ -177,12 +177,17 @@ def _windows(words: Words, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     cells, counts = _cells(words.hashes()), np.diff(words.offsets)
     inside = np.arange(len(cells)) - np.repeat(words.offsets[:-1], counts)
     blocks = np.flatnonzero(inside % BLOCK_WORDS == 0)
+    bounds = np.append(blocks, len(cells))
+    own = np.zeros((len(blocks), vectors.shape[1]), vectors.dtype)
+    for i in range(BLOCK_WORDS):  # word by word of all blocks: much faster than np.add.reduceat
+        word = vectors[cells[np.minimum(blocks + i, len(cells) - 1)]]
+        word[np.diff(bounds) <= i] = 0
+        own += word
     sums = np.zeros((len(blocks) + 1, vectors.shape[1]))
-    np.cumsum(np.add.reduceat(vectors[cells], blocks), axis=0, out=sums[1:])
+    np.cumsum(own, axis=0, out=sums[1:])
     text_end = np.repeat(words.offsets[1:], counts)[blocks]  # one past the last word of the block's text
     last_block = np.searchsorted(blocks, text_end)
     found, starts, ends = [], [], []
-    bounds = np.append(blocks, len(cells))
     for length in WINDOWS:
         step = max(length // 2, 1) * BLOCK_WORDS
         first = np.flatnonzero(inside[blocks] % step == 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm import exact_dedup, html_text, jaccard, leaks, mixing, quality, toxicity, warc
+from cirrus.llm import exact_dedup, filters, html_text, jaccard, leaks, mixing, passages, quality, toxicity, warc
 from cirrus.runtime import run_folder
 from cirrus.sources.tables import read_table
 
@@ -69,3 +69,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the text that is left."""
+    kept = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from each language, in every order of the filters."""
+    return filters.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -53,12 +53,14 @@ class Words:
     ``starts`` and ``ends`` are byte positions in ``buffer``, the lower-cased texts one after
     the other. Text ``i`` begins at byte ``text_starts[i]`` and has the words ``offsets[i]``
     to ``offsets[i + 1]``. A null text has no words. ``separators`` says which bytes part words.
+    With ``fold`` off, letters keep their case.
     """
 
-    def __init__(self, texts: Sequence[str | None], separators: np.ndarray = SPACE):
+    def __init__(self, texts: Sequence[str | None], separators: np.ndarray = SPACE, fold: bool = True):
         encoded = [(text or "").encode("utf-8", "replace") for text in texts]
         lengths = np.fromiter((len(text) + 1 for text in encoded), np.int64, len(encoded))
-        self.buffer = buffer = np.frombuffer((b"\n".join(encoded) + b"\n").lower(), np.uint8)
+        joined = b"\n".join(encoded) + b"\n"
+        self.buffer = buffer = np.frombuffer(joined.lower() if fold else joined, np.uint8)
         apart = separators[buffer]
         inside = ~apart
         self.starts = np.flatnonzero(inside & np.concatenate(([True], apart[:-1])))
@@ -70,9 +72,12 @@ class Words:
 
     def hashes(self, length: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first ``length`` bytes."""
-        ends = self.ends if length is None else np.minimum(self.ends, self.starts + length)
+        return self.span_hashes(self.starts, self.ends if length is None else np.minimum(self.ends, self.starts + length))
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes from each start up to its end."""
         down = _power("down", _INVERSE, len(self.buffer))
-        return mix((self._sums[ends] - self._sums[self.starts]) * down[self.starts])
+        return mix((self._sums[ends] - self._sums[starts]) * down[starts])
 
 
 def buffers(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str | None]]]:

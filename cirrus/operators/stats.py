@@ -1,107 +1,71 @@
 """Exact and approximate per-group statistics used to fill missing values.
 
-Exact statistics come from a distributed histogram: rows are counted per (group, measure,
-value) with a map-side partial aggregate, the shuffle spreads even a hot group over many
-tasks by value, and only the distinct values of one group and measure meet in a window
-that finds the middle ranks from running counts. That set is bounded by the measurement
-resolution, not by the number of rows, and the window spills to disk when it must.
-
-``strategy="merge"`` asks for Spark's built-in ``median`` and ``mode`` instead, with the same
-results. It merges all partial buffers of a group in one task, which is quicker where no
-group is large.
+An exact median needs the values around the middle only. A sample of each large group gives
+two values that enclose its middle; then the median is taken with every value outside them
+replaced by minus or plus infinity. Spark's ``median`` keeps a count for each distinct value
+and merges a group's counts in one task: with the far values gone, what each task sends for
+a group is a small part of its values, over however many partitions the group is spread.
+Should a sample mislead, the median comes out infinite, and all values are taken instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrus.functions.text import nan_to_null
+from cirrus.operators.joins import join_small, written
 
-_M = "_measure"
-_V = "_value"
-_N = "_count"
+#: Share of rows sampled, and sampled values from which a group is bracketed; smaller groups are taken whole.
+SAMPLE, BRACKET_FROM = 1 / 16, 4000
+#: Shares of the sample below the two values that enclose the middle: over six standard errors to each side.
+BRACKET = (0.45, 0.55)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Long histogram ``keys, _measure, _value, _count``, NaN counted as null."""
-    keys = list(keys)
-    longform = df.select(*keys, *[nan_to_null(c).alias(c) for c in columns]).unpivot(
-        keys, list(columns), _M, _V
-    )
-    return longform.groupBy(*keys, _M, _V).agg(F.count(F.lit(1)).alias(_N))
-
-
-def medians_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Exact medians ``keys, _measure, median`` from a histogram of ``value_counts``.
-
-    The median of n values is the mean of the values at ranks ``(n + 1) // 2`` and
-    ``n // 2 + 1``; with no value it is null.  Null values are carried along so that
-    groups without any value still get a row.
-    """
-    keys = list(keys)
-    part = Window.partitionBy(*keys, _M)
-    running = part.orderBy(F.col(_V).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    present = F.when(F.col(_V).isNotNull(), F.col(_N)).otherwise(F.lit(0))
-    ranked = counts.select(
-        *keys,
-        _M,
-        _V,
-        F.sum(present).over(running).alias("_cum"),
-        F.sum(present).over(part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
-        present.alias("_here"),
-    )
-    low_rank = F.floor((F.col("_n") + 1) / 2)
-    high_rank = F.floor(F.col("_n") / 2) + 1
-    before = F.col("_cum") - F.col("_here")
-
-    def at(rank):
-        return F.when(F.col(_V).isNotNull() & (before < rank) & (rank <= F.col("_cum")), F.col(_V))
-
-    return ranked.groupBy(*keys, _M).agg(
-        ((F.max(at(low_rank)) + F.max(at(high_rank))) / F.lit(2.0)).alias("median")
-    )
+def _grouped(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 
-def widen(longform: DataFrame, keys: Sequence[str], columns: Sequence[str], value: str) -> DataFrame:
-    """Turn ``keys, _measure, value`` rows into one row per key with a column per measure."""
-    keys = list(keys)
-    aggs = [F.max(F.when(F.col(_M) == F.lit(c), F.col(value))).alias(c) for c in columns]
-    if keys:
-        return longform.groupBy(*keys).agg(*aggs)
-    return longform.agg(*aggs)
+def _ends(column: str) -> Column:
+    """Two values of a sample that enclose the group's middle; null in a small group."""
+    return F.when(F.count(column) >= BRACKET_FROM, F.percentile_approx(column, list(BRACKET), 1000)).alias(f"_ends_{column}")
 
 
-def _by_histogram(strategy: str) -> bool:
-    if strategy not in ("histogram", "merge"):
-        raise ValueError(f"unknown statistics strategy: {strategy}")
-    return strategy == "histogram"
+def _middle(column: str) -> Column:
+    """The value, or infinity where it lies outside the two ends."""
+    value, ends = F.col(column), F.col(f"_ends_{column}")
+    outside = F.when(value < ends[0], F.lit(float("-inf"))).when(value > ends[1], F.lit(float("inf")))
+    return outside.otherwise(value)
 
 
-def merged_statistics(
-    df: DataFrame, median_columns: Sequence[str], mode_columns: Sequence[str], keys: Sequence[str] = ()
+def medians_and_modes(
+    df: DataFrame, median_columns: Sequence[str], mode_columns: Sequence[str] = (), keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact medians and modes with Spark's built-in aggregates, in one aggregate.
+    """One row per group: exact medians of ``median_columns`` and modes of ``mode_columns``.
 
-    Each group's buffer holds its distinct values with counts; the partial buffers of
-    all map partitions are merged in one task per group.
+    Null and NaN are skipped; a group without values gets null. The median of an even number
+    of values is the mean of the middle two, a tie between modes goes to the smallest value.
     """
     keys = list(keys)
-    aggs = [F.median(nan_to_null(c)).alias(c) for c in median_columns]
-    aggs += [F.mode(F.col(c), deterministic=True).alias(c) for c in mode_columns]
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
-def exact_medians(
-    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), strategy: str = "histogram"
-) -> DataFrame:
+    values = df.select(*keys, *[nan_to_null(c).alias(c) for c in median_columns], *mode_columns)
+    most = [F.mode(F.col(c), deterministic=True).alias(c) for c in mode_columns]
+    ends = _grouped(values.where(F.rand(0) < SAMPLE), keys, [_ends(c) for c in median_columns])
+    placed = join_small(values, ends, keys, "left")
+    found = _grouped(placed, keys, [*[F.median(_middle(c)).alias(c) for c in median_columns], *most])
+    lost = [F.coalesce(F.abs(c) == float("inf"), F.lit(False)) | F.isnan(c) for c in median_columns]
+    medians, seen = written(found, "medians", lost=F.count_if(reduce(or_, lost)))
+    if seen["lost"]:
+        return _grouped(values, keys, [*[F.median(c).alias(c) for c in median_columns], *most])
+    return medians
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per group with the exact median of each column (null and NaN skipped)."""
-    if not _by_histogram(strategy):
-        return merged_statistics(df, columns, (), keys)
-    counts = value_counts(df, columns, keys)
-    return widen(medians_from_counts(counts, keys), keys, columns, "median")
+    return medians_and_modes(df, columns, (), keys)
 
 
 def modes(df: DataFrame, column: str, keys: Sequence[str] = (), count_name: str = "mode_count") -> DataFrame:
@@ -112,68 +76,17 @@ def modes(df: DataFrame, column: str, keys: Sequence[str] = (), count_name: str
     hot group is spread by value before the small second aggregate picks the winner.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias(_N))
+    counts = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_count"))
     best = F.min(
-        F.when(F.col(column).isNotNull(), F.struct((-F.col(_N)).alias("neg"), F.col(column).alias("v")))
+        F.when(F.col(column).isNotNull(), F.struct((-F.col("_count")).alias("neg"), F.col(column).alias("v")))
     )
-    agg = counts.groupBy(*keys).agg(best.alias("_best")) if keys else counts.agg(best.alias("_best"))
-    return agg.select(
+    return _grouped(counts, keys, [best.alias("_best")]).select(
         *keys,
         F.col("_best.v").alias(column),
         F.coalesce(-F.col("_best.neg"), F.lit(0).cast("bigint")).alias(count_name),
     )
 
 
-def medians_and_modes(
-    df: DataFrame,
-    median_columns: Sequence[str],
-    mode_columns: Sequence[str],
-    keys: Sequence[str] = (),
-    strategy: str = "histogram",
-) -> DataFrame:
-    """One row per group: exact medians of ``median_columns`` and modes of ``mode_columns``.
-
-    A single pass counts rows per (group, column, value) for numbers and categories
-    alike (one scan, one partially aggregated shuffle).  The numeric histograms go
-    through the running-count window; the category counts go straight to the final
-    per-group aggregate, which picks every statistic at once.
-    """
-    if not _by_histogram(strategy):
-        return merged_statistics(df, median_columns, mode_columns, keys)
-    keys = list(keys)
-    text = "_text"
-    items = [
-        F.struct(F.lit(c).alias(_M), nan_to_null(c).alias(_V), F.lit(None).cast("string").alias(text))
-        for c in median_columns
-    ] + [
-        F.struct(F.lit(c).alias(_M), F.lit(None).cast("double").alias(_V), F.col(c).cast("string").alias(text))
-        for c in mode_columns
-    ]
-    longform = df.select(*keys, F.inline(F.array(*items)))
-    counts = longform.groupBy(*keys, _M, _V, text).agg(F.count(F.lit(1)).alias(_N))
-    parts = []
-    if median_columns:
-        numeric = counts.where(F.col(_M).isin(*median_columns)).drop(text)
-        medians = medians_from_counts(numeric, keys)
-        parts.append(medians.select(*keys, _M, F.col("median"), F.lit(None).cast("string").alias(text),
-                                    F.lit(None).cast("bigint").alias(_N)))
-    if mode_columns:
-        categories = counts.where(F.col(_M).isin(*mode_columns))
-        parts.append(categories.select(*keys, _M, F.lit(None).cast("double").alias("median"), text, _N))
-    stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    aggs = [F.max(F.when(F.col(_M) == F.lit(c), F.col("median"))).alias(c) for c in median_columns]
-    aggs += [
-        F.min(
-            F.when(
-                (F.col(_M) == F.lit(c)) & F.col(text).isNotNull(),
-                F.struct((-F.col(_N)).alias("neg"), F.col(text).alias("v")),
-            )
-        )["v"].alias(c)
-        for c in mode_columns
-    ]
-    return stacked.groupBy(*keys).agg(*aggs) if keys else stacked.agg(*aggs)
-
-
 def approx_medians(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), accuracy: int = 10000
 ) -> DataFrame:
@@ -183,6 +96,4 @@ def approx_medians(
     ``percentile_approx`` has a size that depends on ``accuracy`` only, so its partial
     aggregates merge cheaply however many rows a group holds.
     """
-    keys = list(keys)
-    aggs = [F.percentile_approx(nan_to_null(c), 0.5, accuracy).alias(c) for c in columns]
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return _grouped(df, list(keys), [F.percentile_approx(nan_to_null(c), 0.5, accuracy).alias(c) for c in columns])

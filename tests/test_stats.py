@@ -5,7 +5,10 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from cirrus.functions.text import station_key
+from cirrus.operators import stats
 from cirrus.operators.stats import approx_medians, exact_medians, modes
 from cirrus.schema import MEASURES
 from cirrus.sources.tables import read_table
@@ -47,23 +50,22 @@ def test_approx_medians_rank_bound(keyed):
             assert (vals < v).sum() <= 0.51 * len(vals) and (vals > v).sum() <= 0.51 * len(vals)
 
 
-def test_histogram_and_merge_plans_agree(keyed):
-    from cirrus.operators.stats import medians_and_modes
-
-    cols = list(MEASURES)
-    a = medians_and_modes(keyed, cols, ["precip_type"], ["station_code"], strategy="histogram")
-    b = medians_and_modes(keyed, cols, ["precip_type"], ["station_code"], strategy="merge")
-    rows_a = sorted(tuple(r) for r in a.select("station_code", *cols, "precip_type").collect())
-    rows_b = sorted(tuple(r) for r in b.select("station_code", *cols, "precip_type").collect())
-    assert rows_a == rows_b
-    whole_a = medians_and_modes(keyed, cols, ["precip_type"], (), strategy="histogram").first()
-    whole_b = medians_and_modes(keyed, cols, ["precip_type"], (), strategy="merge").first()
-    assert tuple(whole_a) == tuple(whole_b)
-
-
-def test_statistics_default_to_the_histogram(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "k string, v double")
-    plan = exact_medians(df, ["v"], ["k"])._jdf.queryExecution().optimizedPlan().toString()
-    assert "median(" not in plan and "percentile" not in plan
-    with pytest.raises(ValueError, match="unknown"):
-        exact_medians(df, ["v"], ["k"], strategy="auto")
+@pytest.mark.parametrize("spread", [(0.45, 0.55), (0.1, 0.2)])
+def test_large_groups_are_bracketed(spark, monkeypatch, spread):
+    """Also where the sample misleads: the second spread never encloses the middle."""
+    monkeypatch.setattr(stats, "BRACKET", spread)
+    monkeypatch.setattr(stats, "BRACKET_FROM", 500)
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 30 > 0, "cold").alias("k"),
+        F.when(F.col("id") % 7 > 0, F.round(F.randn(5) * 50, 1)).alias("v"),
+        F.when(F.col("id") % 11 == 0, float("nan")).otherwise(F.floor(F.rand(6) * 3).cast("double")).alias("few"),
+        F.element_at(F.array(F.lit("b"), F.lit("a")), (F.col("id") % 2 + 1).cast("int")).alias("text"),
+    ).persist()
+    got = {r["k"]: r for r in stats.medians_and_modes(rows, ["v", "few"], ["text"], ["k"]).collect()}
+    whole = stats.medians_and_modes(rows, ["v", "few"]).first()
+    given = rows.na.fill("none", ["k"]).toPandas()
+    assert set(got) == {"hot", "cold", None}
+    for key, group in [*given.groupby("k"), ("all", given)]:
+        row = whole if key == "all" else got[None if key == "none" else key]
+        assert (row["v"], row["few"]) == (pytest.approx(group["v"].median()), group["few"].median())
+    assert got["hot"]["text"] == "a"

@@ -25,3 +25,10 @@ def month_label(year: Column | str, month: Column | str) -> Column:
     """``YYYY-MM`` from integer year and month, the month zero-padded to two digits."""
     y, m = _col(year), _col(month)
     return F.concat(y.cast("string"), F.lit("-"), F.lpad(m.cast("string"), 2, "0"))
+
+
+def normal_month_label(label: Column | str) -> Column:
+    """Month labels such as ``2013.0-4.0``, left by a load of decimal numbers, as ``2013-04``."""
+    c = _col(label)
+    parts = [F.regexp_extract(c, r"^(\d{4})\.0-(\d{1,2})\.0$", i) for i in (1, 2)]
+    return F.when(parts[0] != "", month_label(*parts)).otherwise(c)

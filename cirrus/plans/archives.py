@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from cirrus.functions.text import station_key
 from cirrus.plans.jobs import run_weather_job
 from cirrus.runtime import run_folder
-from cirrus.schema import CSV_COLUMNS, DAILY_SCHEMA
-from cirrus.sinks.targets import TargetTable
+from cirrus.schema import CSV_COLUMNS
 from cirrus.sinks.versions import VersionedFolder
 from cirrus.sources.archives import archive_lines, archive_members, line_problems, line_reasons, typed_readings
 from cirrus.sources.tables import read_table
@@ -94,8 +93,4 @@ def archive_to_targets(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or run_folder(spark, "archive_to_targets")
     landed = archive_ingest(spark, data_dir, root)
     readings = readings_from_landed(landed)
-    target = TargetTable(spark, f"{root}/daily_weather", "id bigint, " + DAILY_SCHEMA)
-    run_weather_job(spark, readings, root, tiebreak=TIEBREAK)
-    return target.read()
-
-
+    return run_weather_job(spark, readings, root, tiebreak=TIEBREAK).targets.daily.read()

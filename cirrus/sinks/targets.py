@@ -12,13 +12,15 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cirrus.functions.timestamps import to_utc_wall_clock
+from cirrus.operators.joins import written
 from cirrus.operators.ordering import number_rows
 from cirrus.runtime import checkpoint_root
+from cirrus.sinks.manifest import Folder, Manifest
 from cirrus.sinks.versions import VersionedFolder
 
 
@@ -146,139 +148,183 @@ class TargetTable:
 class PartitionedTargetTable(TargetTable):
     """A target split into partitions by an expression of its key columns.
 
-    Data files live under ``<path>/parts/<run>/_part=<value>/``; a manifest of
-    (partition, folder, highest id, latest load time) rows, committed as one version of
-    ``<path>/_manifest``, says which folders make up the table, and gives the next id
-    and load time without scanning the table.  A load writes only the partitions it touches and
-    then commits a new manifest: readers see the table before or after the load, a
-    stopped load leaves unreferenced files, and a merge costs the touched partitions,
-    not the whole table.  ``partition`` must be a function of the merge keys, so that a
-    key never moves between partitions.
+    Data files live under ``<path>/parts/_load=<load>/_part=<value>/``; the
+    :class:`~cirrus.sinks.manifest.Manifest` says which folders make up the table, and gives
+    the next id and load time without scanning it.  A load writes only the partitions it
+    touches and then commits a new manifest: readers see the table before or after the load,
+    a stopped load leaves unreferenced files, and a merge costs the touched partitions, not
+    the whole table.  Tables that share a manifest can be loaded in one commit: compute each
+    one's entries with :meth:`appended` or :meth:`rewritten` and commit them together.
+    ``partition`` must be a function of the merge keys, so that a key never moves between
+    partitions; null is a partition like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema, partition: str, id_column: str | None = "id"):
-        super().__init__(spark, path, schema, id_column)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema,
+        partition: str,
+        id_column: str | None = "id",
+        manifest: Manifest | None = None,
+    ):
+        super().__init__(spark, path.rstrip("/"), schema, id_column)
         self.partition = partition
-        self.manifest = VersionedFolder(spark, f"{path.rstrip('/')}/_manifest")
+        self.name = self.path.rsplit("/", 1)[-1]
+        self.manifest = manifest or Manifest(spark, f"{self.path}/_manifest")
 
-    def exists(self) -> bool:
-        return self.manifest.exists()
+    @property
+    def _parts(self) -> str:
+        return f"{self.path}/parts"
 
-    MANIFEST_SCHEMA = "part string, path string, max_id bigint, max_loaded_at string"
+    def _label(self) -> Column:
+        """The partition as a folder name that is never null, empty, a number or a date."""
+        return F.coalesce(F.concat(F.lit("v"), F.expr(self.partition).cast("string")), F.lit("n"))
 
-    def entries(self) -> list[tuple[str, str]]:
-        """The committed (partition value, folder) pairs; one row per partition folder."""
-        return [(part, path) for part, path, _, _ in self._manifest_rows()]
+    def exists(self) -> bool:
+        return self.manifest.folders(self.name) is not None
 
-    def _manifest_rows(self) -> list[tuple]:
-        df = self.manifest.read(self.MANIFEST_SCHEMA)
-        if df is None:
-            return []
-        return [(r["part"], r["path"], r["max_id"], r["max_loaded_at"]) for r in df.collect()]
+    def entries(self) -> list[tuple[str | None, str]]:
+        """The committed (partition value, folder) pairs; one row per partition folder."""
+        return [(f.part[1:] if f.part != "n" else None, f.path) for f in self._folders()]
 
-    def _commit(self, rows: list[tuple]) -> None:
-        self.manifest.replace(self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA))
+    def _folders(self) -> list[Folder]:
+        return self.manifest.folders(self.name) or []
 
     def _high_water(self, loaded_at: str | None) -> tuple[int, object]:
         """Highest id and latest load time, from the manifest alone (no table scan)."""
-        rows = self._manifest_rows()
-        ids = [r[2] for r in rows if r[2] is not None]
-        times = [r[3] for r in rows if r[3] is not None]
-        return (max(ids) if ids else 0), (max(times) if (loaded_at and times) else None)
+        ids = [f.top_id for f in self._folders() if f.top_id is not None]
+        times = [f.latest for f in self._folders() if f.latest is not None]
+        return max(ids, default=0), (max(times, default=None) if loaded_at else None)
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _keep_schema(self) -> None:
+        """Leave an empty file with the columns, so that the published name works before any load."""
+        self.spark.createDataFrame([], self.schema).write.parquet(f"{self._parts}/_load=l{uuid.uuid4().hex[:12]}/_part=n")
+
     def create_if_absent(self) -> None:
         if not self.exists():
-            self._commit([])
+            self._keep_schema()
+            self.manifest.commit({self.name: []})
 
     def read(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no committed table at {self.path}")
-        return self._read_paths([p for _, p in self.entries()])
+        return self._read_paths([f.path for f in self._folders()])
+
+    def publish(self, name: str) -> None:
+        """Make the table readable as ``name`` in the SQL of every session of the catalog.
 
-    def write_partitions(self, df: DataFrame) -> list[tuple[str, str]]:
+        The name looks up the manifest at each query, so it follows later loads and never
+        shows part of one.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"no committed table at {self.path}")
+        columns = ", ".join(f"`{c}`" for c in self.schema.fieldNames())
+        current = self.manifest.current_sql(self.name)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{self._parts}` "
+            f"WHERE (_load, _part) IN ({current})"
+        )
+
+    def write_partitions(self, df: DataFrame) -> list[Folder]:
         """Write ``df`` split by the partition expression; returns the new folders.
 
-        Nothing becomes visible until the folders are committed in a manifest.
+        Nothing becomes visible until the folders are committed in a manifest.  The highest id
+        and load time are taken on the way.
         """
-        base = f"{self.path.rstrip('/')}/parts/{uuid.uuid4().hex[:16]}"
-        tagged = self._conform(df).withColumn("_part", F.expr(self.partition).cast("string"))
-        # Range-partition on (partition, first column) so each task writes a contiguous
-        # run of partitions: about tasks + partitions files instead of tasks x partitions.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        first = self.schema.fieldNames()[1 if self.id_column else 0]
-        tagged = tagged.repartitionByRange(n, "_part", first)
-        tagged.write.partitionBy("_part").parquet(base)
+        load, seen = f"l{uuid.uuid4().hex[:12]}", Observation()
+        base = f"{self._parts}/_load={load}"
+        tagged = self._conform(df).withColumn("_part", self._label())
+        loaded = "loaded_at" if "loaded_at" in self.schema.fieldNames() else None
+        top = F.max(self.id_column) if self.id_column else F.lit(None).cast("bigint")
+        latest = F.max(loaded).cast("string") if loaded else F.lit(None).cast("string")
+        # Adaptive execution gives small partitions to one task together and splits large ones.
+        dealt = tagged.hint("rebalance", "_part").observe(seen, F.count(F.lit(1)).alias("rows"), top.alias("top"), latest.alias("latest"))
+        dealt.write.partitionBy("_part").parquet(base)
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(base)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        folders = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("_part="):
-                folders[unquote(name[len("_part="):])] = status.getPath().toString()
-        stats = {}
-        loaded = "loaded_at" if "loaded_at" in self.schema.fieldNames() else None
-        if folders and (self.id_column or loaded):
-            written = self.spark.read.parquet(base)
-            aggs = [F.max(self.id_column).alias("i") if self.id_column else F.lit(None).cast("bigint").alias("i")]
-            aggs.append(F.max(loaded).cast("string").alias("t") if loaded else F.lit(None).cast("string").alias("t"))
-            per_part = written.groupBy(F.col("_part").cast("string").alias("_part")).agg(*aggs)
-            stats = {r["_part"]: (r["i"], r["t"]) for r in per_part.collect()}
-        return [(part, path, *stats.get(part, (None, None))) for part, path in folders.items()]
+        names = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()}
+        stats = seen.get
+        return [
+            Folder(unquote(name[len("_part="):]), load, path, stats["top"], stats["latest"])
+            for name, path in names.items()
+            if name.startswith("_part=")
+        ]
+
+    def replaced(self, rows: DataFrame) -> list[Folder]:
+        """The table's folders once ``rows`` are its whole content; not yet committed."""
+        if not self.exists():
+            self._keep_schema()
+        return self.write_partitions(rows)
+
+    def numbered(self, rows: DataFrame, order: Sequence[str], loaded_at: str | None = None) -> DataFrame:
+        """``rows`` with ids after the highest one, in ``order``, and the time of this load."""
+        top, latest = self._high_water(loaded_at)
+        numbered = number_rows(rows, (), [F.col(c).asc_nulls_last() for c in order], "_k")
+        numbered = numbered.withColumn(self.id_column, F.col("_k") + F.lit(top))
+        return self._conform(numbered.withColumn(loaded_at, self._run_time(latest)) if loaded_at else numbered)
+
+    def appended(self, rows: DataFrame) -> list[Folder]:
+        """The table's folders once ``rows`` are appended; not yet committed."""
+        return self._folders() + self.replaced(rows)
+
+    def rewritten(self, parts: set[str], rows: DataFrame) -> list[Folder]:
+        """The table's folders once ``rows`` stand in for the partitions ``parts``; not yet committed."""
+        return [f for f in self._folders() if f.part not in parts] + self.write_partitions(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(self.write_partitions(rows))
+        self.manifest.commit({self.name: self.replaced(rows)})
 
     def append(self, rows: DataFrame) -> None:
-        self.create_if_absent()
-        old = self._manifest_rows()
-        self._commit(old + self.write_partitions(rows))
+        self.manifest.commit({self.name: self.appended(rows)})
 
     def append_with_ids(self, rows: DataFrame, order: Sequence[str], loaded_at: str | None = None) -> DataFrame:
-        self.create_if_absent()
-        top, latest = self._high_water(loaded_at)
-        numbered = number_rows(rows, (), [F.col(c).asc_nulls_last() for c in order], "_k")
-        numbered = numbered.withColumn(self.id_column, F.col("_k") + F.lit(top))
-        if loaded_at:
-            numbered = numbered.withColumn(loaded_at, self._run_time(latest))
-        out = self._conform(numbered)
-        old = self._manifest_rows()
-        self._commit(old + self.write_partitions(out))
+        out = self.numbered(rows, order, loaded_at)
+        self.append(out)
         return out
 
+    def touched(self, rows: DataFrame) -> tuple[set[str], DataFrame]:
+        """The partitions that ``rows`` fall into, and what the table holds in them."""
+        parts = {r[0] for r in rows.select(self._label()).distinct().collect()}
+        return parts, self._read_paths([f.path for f in self._folders() if f.part in parts])
+
     def merged_partitions(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
-    ) -> tuple[list[tuple], set[str], DataFrame]:
+    ) -> tuple[list[Folder], set[str], DataFrame]:
         """The merge restricted to the partitions ``rows`` touch.
 
-        Returns the current entries, the touched partition values and the merged rows of
-        those partitions.
+        Returns the current folders, the touched partitions and the merged rows of those
+        partitions.
         """
         self.create_if_absent()
         top, latest = self._high_water(loaded_at)
-        checkpoint_root(self.spark)
-        rows = rows.checkpoint(eager=True)
-        touched = {r[0] for r in rows.select(F.expr(self.partition).cast("string")).distinct().collect()}
-        entries = self._manifest_rows()
-        current = self._read_paths([e[1] for e in entries if e[0] in touched])
-        return entries, touched, self._merge_rows(current, rows, keys, order, loaded_at, top, latest)
+        rows, _ = written(rows, "merging", rows=F.count(F.lit(1)))
+        touched, current = self.touched(rows)
+        if not self.id_column:
+            return self._folders(), touched, self._upserted(current, rows, keys)
+        return self._folders(), touched, self._merge_rows(current, rows, keys, order, loaded_at, top, latest)
+
+    def _upserted(self, current: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Rows of a table without ids after a merge: new rows, and old ones whose key has none."""
+        new = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+        return self._conform(current.join(new, same, "left_anti")).unionByName(self._conform(rows))
 
     def merged(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
     ) -> DataFrame:
-        entries, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
-        untouched = self._read_paths([e[1] for e in entries if e[0] not in touched])
-        return untouched.unionByName(merged)
+        folders, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
+        return self._read_paths([f.path for f in folders if f.part not in touched]).unionByName(merged)
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], loaded_at: str | None = None
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), loaded_at: str | None = None
     ) -> None:
         """Upsert ``rows``, rewriting only the touched partitions, in one manifest commit."""
-        entries, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
-        kept = [e for e in entries if e[0] not in touched]
-        self._commit(kept + self.write_partitions(merged))
+        _, touched, merged = self.merged_partitions(rows, keys, order, loaded_at)
+        self.manifest.commit({self.name: self.rewritten(touched, merged)})

@@ -27,11 +27,10 @@ READ_OPTIONS = {
 }
 
 
-def null_tokens(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
-    """Every text column with the missing-value tokens turned into null."""
-    return df.select(
-        *[F.when(F.col(c).isin(*tokens), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in df.columns]
-    )
+def null_tokens(df: DataFrame, tokens=NULL_TOKENS, but: tuple[str, ...] = ()) -> DataFrame:
+    """Every text column, those in ``but`` aside, with the missing-value tokens turned into null."""
+    nulls = {c: F.when(F.col(c).isin(*tokens), F.lit(None).cast("string")).otherwise(F.col(c)) for c in df.columns}
+    return df.select(*[F.col(c) if c in but else value.alias(c) for c, value in nulls.items()])
 
 
 #: Text that is a number. A cast alone would also take codes such as ``12D``.
@@ -64,6 +63,12 @@ def read_csv_inferred(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> Dat
     return text.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 
 
+def _as_readings(text: DataFrame) -> DataFrame:
+    """Delivered headers renamed to the readings' columns and the measures as doubles."""
+    renamed = rename_columns(text, dict(zip(CSV_HEADER, CSV_COLUMNS)))
+    return renamed.withColumns({c: F.col(c).try_cast("double") for c in CSV_NUMERIC if c in renamed.columns})
+
+
 def read_weather_csv(spark: SparkSession, path: str, station_code: str) -> DataFrame:
     """Readings from headered weather CSV files (``Formatted Date``, ``Precip Type``,
     ``Temperature (C)``, ...) as the cleaning job expects them.
@@ -73,8 +78,14 @@ def read_weather_csv(spark: SparkSession, path: str, station_code: str) -> DataF
     Such files carry no station, so ``station_code`` names the series they belong to.
     """
     text = null_tokens(spark.read.options(**READ_OPTIONS).csv(path))
-    renamed = rename_columns(text, dict(zip(CSV_HEADER, CSV_COLUMNS)))
-    typed = renamed.withColumns(
-        {c: F.col(c).try_cast("double") for c in CSV_NUMERIC if c in renamed.columns}
-    )
-    return typed.withColumn("station_code", F.lit(station_code))
+    return _as_readings(text).withColumn("station_code", F.lit(station_code))
+
+
+def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Readings from weather CSV files that also have the columns obs_id and station_code.
+
+    The missing-value tokens stay as they are in station_code. Fields hold no line breaks, so
+    large files are read by many tasks.
+    """
+    text = spark.read.options(**READ_OPTIONS | {"multiLine": "false"}).csv(path)
+    return _as_readings(null_tokens(text, but=("station_code",)).withColumn("obs_id", F.col("obs_id").cast("bigint")))

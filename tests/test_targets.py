@@ -4,8 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
 
-from cirrus.sinks.targets import TargetTable
+from cirrus.sinks.manifest import Manifest
+from cirrus.sinks.targets import PartitionedTargetTable, TargetTable
 from cirrus.sinks.versions import VersionedFolder
 
 SCHEMA = "id bigint, station_code string, formatted_date date, value double, loaded_at timestamp_ntz"
@@ -105,8 +108,6 @@ def test_versioned_folder_reads_base_and_later_deltas(spark):
 
 
 def partitioned(spark):
-    from cirrus.sinks.targets import PartitionedTargetTable
-
     return PartitionedTargetTable(
         spark, os.path.join(tempfile.mkdtemp(prefix="cirrus-ptarget-"), "t"), SCHEMA,
         "date_format(formatted_date, 'yyyy-MM')",
@@ -161,3 +162,46 @@ def test_a_published_target_answers_sql(spark):
     t.publish("daily_published")
     rows = spark.sql("SELECT station_code, sum(value) AS total, max(id) AS last FROM daily_published GROUP BY 1 ORDER BY 1").collect()
     assert [tuple(r) for r in rows] == [("A", 3.0, 2), ("B", 3.0, 4)]
+
+
+@pytest.mark.parametrize("partition", ["date_format(formatted_date, 'yyyy-MM')", "station_code"])
+def test_a_published_name_follows_later_loads(spark, partition):
+    """Also before the first load, and where a load was written but not committed."""
+    t = PartitionedTargetTable(spark, os.path.join(tempfile.mkdtemp(prefix="cirrus-ptarget-"), "t"), SCHEMA, partition)
+    t.create_if_absent()
+    t.publish("followed")
+    total = "SELECT count(*), sum(value), max(id) FROM followed"
+    assert tuple(spark.sql(total).first()) == (0, None, None)
+    keys = ["station_code", "formatted_date"]
+    t.append_with_ids(new_rows(spark, [1, 2], 1.0), keys, "loaded_at")
+    assert tuple(spark.newSession().sql(total).first()) == (4, 4.0, 4)
+    t.write_partitions(t.numbered(new_rows(spark, [5], 9.0), keys, "loaded_at"))
+    assert tuple(spark.sql(total).first()) == (4, 4.0, 4)
+    t.merge(new_rows(spark, [2, 3], 2.0), keys, keys, "loaded_at")
+    assert tuple(spark.sql(total).first()) == (6, 10.0, 6)
+    t.replace(t.read().where("id = 5"))
+    assert tuple(spark.sql(total).first()) == (1, 2.0, 5)
+    spark.sql("DROP VIEW followed")
+
+
+def test_null_and_empty_partitions_merge_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="cirrus-ptarget-"), "t")
+    t = PartitionedTargetTable(spark, path, "station_code string, value double", "station_code", None)
+    rows = spark.createDataFrame([(None, 1.0), ("", 2.0), ("a/b=c", 3.0), ("7", 4.0)], t.schema)
+    t.merge(rows, ["station_code"])
+    t.merge(rows.withColumn("value", F.col("value") * 10), ["station_code"])
+    assert {(r[0], r[1]) for r in t.read().collect()} == {(None, 10.0), ("", 20.0), ("a/b=c", 30.0), ("7", 40.0)}
+    assert {part for part, _ in t.entries()} == {None, "", "a/b=c", "7"}
+
+
+def test_tables_of_one_manifest_change_together(spark):
+    root = tempfile.mkdtemp(prefix="cirrus-manifest-")
+    manifest = Manifest(spark, f"{root}/_manifest")
+    a, b = (PartitionedTargetTable(spark, f"{root}/{n}", "id bigint, v string", "v", manifest=manifest) for n in "ab")
+    rows = spark.createDataFrame([("x",), ("y",)], "v string")
+    first = {t.name: t.appended(t.numbered(rows, ["v"])) for t in (a, b)}
+    assert not a.exists() and not manifest.has_run("one")
+    manifest.commit(first, "one")
+    assert manifest.has_run("one") and not manifest.has_run("two")
+    a.append_with_ids(rows, ["v"])
+    assert sorted(r["id"] for r in a.read().collect()) == [1, 2, 3, 4] and b.read().count() == 2

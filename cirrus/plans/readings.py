@@ -178,3 +178,38 @@ SELECT station_code, CAST(rank AS INTEGER) AS rank, obs_id, observed_at, tempera
   WHERE observed_at IS NOT NULL) WHERE rank <= 5"""
 
 
+def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with later corrections applied: per station and instant the record received last.
+
+    ``superseded`` counts the records it replaces. Of records received at the same time the
+    one with the greatest id is current; its missing values are not taken from older ones.
+    Repeated deliveries of a record count once. A record without a usable time replaces none
+    and is replaced by none. One aggregate does it: only the best record so far travels on
+    from each task, so an instant corrected very often needs no more memory than others.
+    """
+    keyed = _obs(spark, data_dir).withColumns(
+        {"station_code": station_key("station_code"), "observed_at": parse_utc("formatted_date")}
+    )
+    untimed = F.when(F.col("observed_at").isNull(), F.col("obs_id")).alias("_untimed")
+    values = ["precip_type", *MEASURES]
+    last = F.max(F.struct("received_at", "obs_id", *values)).alias("_last")
+    records = F.count_distinct("obs_id").alias("_records")
+    current = keyed.groupBy("station_code", "observed_at", untimed).agg(last, records)
+    return current.select(
+        "_last.obs_id", "station_code", "observed_at", *[f"_last.{c}" for c in values], "_last.received_at",
+        (F.col("_records") - 1).alias("superseded"),
+    )
+
+
+CURRENT_READINGS_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT obs_id, {q.STATION} AS station_code, {q.OBSERVED} AS observed_at, precip_type, {", ".join(MEASURES)}, received_at
+  FROM observations
+), ranked AS (
+  SELECT *, row_number() OVER versions AS position,
+         count(*) OVER (PARTITION BY station_code, observed_at, CASE WHEN observed_at IS NULL THEN obs_id END) - 1 AS superseded
+  FROM records
+  WINDOW versions AS (PARTITION BY station_code, observed_at, CASE WHEN observed_at IS NULL THEN obs_id END
+                      ORDER BY received_at DESC, obs_id DESC)
+)
+SELECT * EXCLUDE (position) FROM ranked WHERE position = 1"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.calendar import month_label
@@ -237,3 +237,31 @@ SELECT station_code, CAST(observed_at AS DATE) AS formatted_date,
        max(temperature_c) FILTER (WHERE temperature_c BETWEEN -80 AND 80) AS max_temperature_c,
        count(*) FILTER (WHERE temperature_c < -80 OR temperature_c > 80) AS fault_readings
 FROM ({q.KEYED}) WHERE observed_at IS NOT NULL GROUP BY ALL"""
+
+
+def monthly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's mean temperature lies from the station's usual value for that calendar month.
+
+    The usual value is the mean over all years that have one, each year counting the same.
+    ``years`` is their number; a calendar month with a single year has an anomaly of 0.
+    """
+    months = monthly_weather_bare(spark, data_dir).select("station_code", "year", "month", "temperature_c")
+    years = Window.partitionBy("station_code", "month")  # one row a year
+    normal = F.avg("temperature_c").over(years)
+    return months.select(
+        "*",
+        normal.alias("normal_temperature_c"),
+        F.count("temperature_c").over(years).alias("years"),
+        F.round(F.col("temperature_c") - normal, 6).alias("anomaly_c"),
+    )
+
+
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH months AS ({MONTHLY_WEATHER_BARE_SQL}),
+normals AS (
+  SELECT station_code, month, avg(temperature_c) AS normal_temperature_c, count(temperature_c) AS years
+  FROM months GROUP BY station_code, month
+)
+SELECT station_code, year, month, temperature_c, normal_temperature_c, years,
+       round(temperature_c - normal_temperature_c, 6) AS anomaly_c
+FROM months JOIN normals USING (station_code, month)"""

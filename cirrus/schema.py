@@ -50,6 +50,10 @@ STANDARD_COLUMNS = (
     *MEASURES,
 )
 
+STANDARD_SCHEMA = "obs_id bigint, station_code string, formatted_date string, precip_type string, " + ", ".join(
+    f"{measure} double" for measure in MEASURES
+)
+
 # Columns taken from the day's first reading, in daily-table order.
 DAILY_FIRST_COLUMNS = ("precip_type", *MEASURES, "wind_strength")
 

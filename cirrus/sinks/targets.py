@@ -214,7 +214,11 @@ class PartitionedTargetTable(TargetTable):
     def read(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no committed table at {self.path}")
-        return self._read_paths([f.path for f in self._folders()])
+        return self.rows_of(self._folders())
+
+    def rows_of(self, folders: list[Folder]) -> DataFrame:
+        """The rows in ``folders``, committed or not."""
+        return self._read_paths([f.path for f in folders])
 
     def publish(self, name: str) -> None:
         """Make the table readable as ``name`` in the SQL of every session of the catalog.

@@ -1,18 +1,20 @@
 """Daily means that close after a lateness allowance, with late readings diverted.
 
-Each station keeps its own event-time watermark: the latest reading time it has seen
-minus the allowance.  A reading whose day ended at or before the station's watermark (as
-it stood before the micro-batch) is late and goes to the late-data table; the others join
-their open day.  A day closes, and its row is emitted once, when its end falls behind the
-watermark.  The state of a station is its open days only — at most allowance-many days
-of readings — so it stays bounded however long the stream runs.  Repeated deliveries of
-a record inside an open day are counted once.
+Each station keeps its own event-time watermark: the latest reading time received so far
+minus the allowance.  A day closes, and its row is emitted once, when its end is at or before
+the watermark.  Readings are judged in the order in which they were received, also within a
+micro-batch: one whose day was closed by earlier ones is late and goes to the late-data
+table, the others join their open day.  So the result doesn't depend on how the stream is cut
+into batches, as long as readings received at the same instant come together.  The state of a
+station is its open days only, so it stays bounded however long the stream runs.  Repeated
+deliveries of a record are counted once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,45 +37,46 @@ _DAY_FIELDS = ("day", "ids", "n", "st", "ct", "sh", "ch", "sw", "cw")
 _DAY_US = 86_400_000_000
 
 
-def _close_days(allowance_us: int):
-    """State function: split late readings off, fold the rest into open days, close days.
+def _late(pdf: pd.DataFrame, us: np.ndarray, newest: int | None, allowance_us: int) -> np.ndarray:
+    """Which readings, ordered by ``received_at``, fall into a day that earlier ones had closed."""
+    received = pdf["received_at"].to_numpy()
+    first = np.searchsorted(received, received)  # the first reading received at the same instant
+    lowest = np.iinfo(np.int64).min // 2
+    latest = np.maximum.accumulate(np.concatenate(([lowest if newest is None else newest], us)))
+    return (us // _DAY_US + 1) * _DAY_US <= latest[first] - allowance_us
+
 
-    Takes one pandas batch at a time; Python only loops over a station's open days.
-    """
+def _close_days(allowance_us: int):
+    """State function: split late readings off, fold the rest into open days, close days."""
     columns = [f.split()[0] for f in OUTPUT_SCHEMA.split(", ")]
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         station = key[0]
-        max_us, days = state.get if state.exists else (None, [])
+        newest, days = state.get if state.exists else (None, [])
         open_days = {d[0]: dict(zip(_DAY_FIELDS, d)) for d in (days or [])}
-        watermark = None if max_us is None else max_us - allowance_us
-        newest = max_us
-        for pdf in batches:
-            us = pdf["observed_at"].astype("datetime64[us]").astype("int64")
-            closed = (us // _DAY_US + 1) * _DAY_US <= watermark if watermark is not None else pd.Series(False, index=pdf.index)
-            late, fresh = pdf[closed], pdf[~closed]
-            if len(late):
-                rows = zip(late["obs_id"], late["observed_at"], late["received_at"])
-                yield pd.DataFrame([("late", station, *[None] * 5, int(i), t, r) for i, t, r in rows], columns=columns)
-            if len(fresh):
-                batch_max = int(us[~closed].max())
-                newest = batch_max if newest is None else max(newest, batch_max)
-            for day, grp in fresh.groupby(pd.to_datetime(fresh["observed_at"]).dt.date):
-                acc = open_days.setdefault(day, {"day": day, "ids": [], "n": 0, "st": 0.0, "ct": 0, "sh": 0.0,
-                                                 "ch": 0, "sw": 0.0, "cw": 0})
-                grp = grp.drop_duplicates("obs_id")
-                grp = grp[~grp["obs_id"].isin(set(acc["ids"]))]
-                acc["ids"] = list(acc["ids"]) + [int(i) for i in grp["obs_id"]]
-                acc["n"] += len(grp)
-                for col, s_, c_ in (("temperature_c", "st", "ct"), ("humidity", "sh", "ch"), ("wind_speed_kmh", "sw", "cw")):
-                    vals = grp[col].dropna()
-                    acc[s_] += float(vals.sum())
-                    acc[c_] += int(len(vals))
+        pdf = pd.concat(list(batches)).drop_duplicates("obs_id").sort_values("received_at", kind="stable")
+        us = pdf["observed_at"].astype("datetime64[us]").astype("int64").to_numpy()
+        closed = _late(pdf, us, newest, allowance_us)
+        late, fresh = pdf[closed], pdf[~closed]
+        if len(late):
+            rows = zip(late["obs_id"], late["observed_at"], late["received_at"])
+            yield pd.DataFrame([("late", station, *[None] * 5, int(i), t, r) for i, t, r in rows], columns=columns)
+        newest = int(us.max()) if newest is None else max(newest, int(us.max()))
+        for day, grp in fresh.groupby(pd.to_datetime(fresh["observed_at"]).dt.date):
+            acc = open_days.setdefault(day, {"day": day, "ids": [], "n": 0, "st": 0.0, "ct": 0, "sh": 0.0,
+                                             "ch": 0, "sw": 0.0, "cw": 0})
+            grp = grp[~grp["obs_id"].isin(set(acc["ids"]))]
+            acc["ids"] = list(acc["ids"]) + [int(i) for i in grp["obs_id"]]
+            acc["n"] += len(grp)
+            for col, s_, c_ in (("temperature_c", "st", "ct"), ("humidity", "sh", "ch"), ("wind_speed_kmh", "sw", "cw")):
+                vals = grp[col].dropna()
+                acc[s_] += float(vals.sum())
+                acc[c_] += int(len(vals))
         out = []
-        limit = None if newest is None else newest - allowance_us
+        limit = newest - allowance_us
         for day in sorted(open_days):
             end_us = int(pd.Timestamp(day).value // 1000) + _DAY_US
-            if limit is not None and end_us <= limit:
+            if end_us <= limit:
                 a = open_days.pop(day)
                 mean = [a[s_] / a[c_] if a[c_] else None for s_, c_ in (("st", "ct"), ("sh", "ch"), ("sw", "cw"))]
                 out.append(("daily", station, day, a["n"], *mean, None, None, None))

@@ -8,7 +8,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cirrus.operators import weather
 from cirrus.plans import loads
+from cirrus.plans.refresh import StationHistory
 from cirrus.plans.targets import WeatherTargets
 from tests.fixtures import SEVEN, observations, reading
 
@@ -81,3 +83,53 @@ def test_repair_keeps_the_last_load_and_finds_nothing_twice(spark, tmp_path):
     assert sorted((r["id"], r["month"]) for r in targets.monthly.read().collect()) == [(1, "2013-04"), (3, "2013-12"), (4, "odd"), (6, "2014-04")]
     assert loads.repair_targets(spark, targets).count() == 0
     assert set(before) == {"2020-01", "2020-02"}
+
+
+def test_refresh_leaves_quiet_stations_and_runs_without_news_alone(spark, tmp_path):
+    """A late reading changes its station's median and so an earlier day's filled value."""
+    other = [reading(30 + i, f"2020-01-0{i} 12:00:00.000 +0000", "rain", float(i), 1.0, 0.5, 1.0, 1.0, 1.0, station="WS0000002") for i in (1, 2)]
+    late = reading(40, "2020-01-01 14:00:00.000 +0100", "rain", 30.0, 3.0, 0.75, 12.0, 8.0, 1010.0, station=" ws0000001")
+    history = StationHistory(spark, str(tmp_path))
+    assert history.refresh(observations(spark, SEVEN + other)).count() == 2
+    before = dict(history.daily.entries()), dict(history.monthly.entries())
+    filled = history.daily.read().where("formatted_date = '2020-01-03'").first()["temperature_c"]
+    assert [r[0] for r in history.refresh(observations(spark, [late]), "late").collect()] == ["WS0000001"]
+    after = dict(history.daily.entries()), dict(history.monthly.entries())
+    assert all(a["WS0000002"] == b["WS0000002"] and a["WS0000001"] != b["WS0000001"] for a, b in zip(after, before))
+    whole = weather.clean_readings(observations(spark, [*SEVEN, *other, late]))
+    for table, want in ((history.daily, weather.daily_table(whole)), (history.monthly, weather.monthly_table(whole))):
+        assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, want.collect()))
+    assert history.daily.read().where("formatted_date = '2020-01-03'").first()["temperature_c"] != filled
+    committed = history.manifest.versions.committed()
+    assert history.refresh(observations(spark, [])).count() == history.refresh(observations(spark, [late]), "late").count() == 0
+    assert history.manifest.versions.committed() == committed
+
+
+def test_months_meet_their_days_through_published_names(spark, tmp_path):
+    targets = WeatherTargets(spark, str(tmp_path))
+    cleaned = weather.clean_readings(observations(spark))
+    monthly = weather.monthly_table(cleaned)
+    labels = monthly.withColumn("month", F.regexp_replace("month", "^(....)-0(.)$", "$1.0-$2.0")).unionByName(monthly.withColumn("month", F.lit("odd")))
+    targets.append(weather.daily_table(cleaned), labels)
+    targets.publish()
+    rows = {(r["year"], r["month"]): (r["days"], r["daily_rows"], r["monthly_rows"]) for r in spark.sql(loads.MONTHS_AND_DAYS_SQL).collect()}
+    assert rows == {(2019, 12): (1, 1, 1), (2020, 1): (2, 2, 1)}
+    targets.append(weather.daily_table(cleaned), labels)
+    assert spark.sql("SELECT count(*) FROM daily_weather").first()[0] == 6
+
+
+def test_merge_of_months_without_ids(spark, tmp_path):
+    """A month computed anew loses its old values and copies; others keep theirs."""
+    target = loads.monthly_parts_target(spark, str(tmp_path / "monthly"))
+    old = [("A", 2020, 1, 1.0), ("A", 2020, 1, 2.0), ("A", 2020, 2, 3.0), ("A", 2020, 2, 3.0), ("a", 2020, 1, 4.0), ("A", 2019, 1, 5.0)]
+    new = [("A", 2020, 1, None), ("B", 2020, 1, 6.0)]
+
+    def rows(given):
+        frame = spark.createDataFrame(given, "station_code string, year int, month int, temperature_c double")
+        return frame.withColumns({f.name: F.lit(None).cast(f.dataType) for f in target.schema.fields[4:]})
+
+    target.replace(rows(old))
+    for _ in range(2):
+        target.merge(rows(new), ["station_code", "year", "month"])
+        found = [(r["station_code"], r["year"], r["month"], r["temperature_c"]) for r in target.read().collect()]
+        assert sorted(found, key=str) == sorted([*new, *old[2:]], key=str)

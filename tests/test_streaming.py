@@ -3,14 +3,19 @@
 The readings are the seven made-up rows of the fixture, dropped as two files.
 """
 
+import datetime as dt
 import os
+import random
 import tempfile
 import time
 
+import pytest
+
 from cirrus.sinks.versions import VersionedFolder
 from cirrus.streaming import jobs
+from cirrus.streaming.late import late_data_daily_means
 from cirrus.streaming.sources import observation_stream
-from tests.fixtures import SEVEN, observations
+from tests.fixtures import SEVEN, observations, reading
 
 
 def drop(spark, rows, folder):
@@ -44,8 +49,6 @@ def test_daily_means_across_restart(spark):
 
 
 def test_late_readings_are_diverted_and_days_close_once(spark):
-    from cirrus.streaming.late import late_data_daily_means
-    from tests.fixtures import reading
 
     root = tempfile.mkdtemp(prefix="cirrus-late-")
     landing = os.path.join(root, "landing")
@@ -69,8 +72,6 @@ def test_late_readings_are_diverted_and_days_close_once(spark):
 
 
 def test_a_late_reading_joins_its_day_while_that_is_open(spark):
-    from cirrus.streaming.late import late_data_daily_means
-    from tests.fixtures import reading
 
     root = tempfile.mkdtemp(prefix="cirrus-late-")
     days = [("2020-01-03 20:00", 1.0), ("2020-01-05 12:00", 5.0)], [("2020-01-03 06:00", 3.0)], [("2020-01-09 12:00", 7.0)]
@@ -105,3 +106,45 @@ def test_a_batch_stopped_while_writing_is_replayed(spark):
     sink(rows, 7)
     assert [tuple(r) for r in jobs.latest_rows(spark, f"{root}/out", ["k"]).collect()] == [("a", 1)]
     assert len(sink.folder.committed()) == 1
+
+
+@pytest.mark.parametrize("files", [1, 3, 10])
+def test_late_readings_do_not_depend_on_the_cut(spark, tmp_path, files):
+    """Readings of two stations over ten days, a fifth of them days late, against a plain pass in order of arrival."""
+    rng, rows = random.Random(4), []
+    start = dt.datetime(2020, 1, 1)
+    for i in range(300):
+        taken = start + dt.timedelta(hours=i * 0.8)
+        received = taken + dt.timedelta(minutes=5) + (dt.timedelta(hours=rng.randrange(20, 120)) if rng.random() < 0.2 else dt.timedelta())
+        row = reading(i, f"{taken:%Y-%m-%d %H:%M}:00.000 +0000", "rain", float(rng.randrange(30)), 0.0, 0.5, 1.0, 1.0, 1.0, station=f"WS000000{i % 2}")
+        rows.append((*row[:-1], received))
+    rows.sort(key=lambda row: row[-1])
+    rows += rows[50:60]  # repeated records
+    rows.sort(key=lambda row: row[-1])
+    newest, open_days, late, seen = {}, {}, set(), set()
+    for row in rows:
+        taken = dt.datetime.strptime(row[2][:16], "%Y-%m-%d %H:%M")
+        ends = dt.datetime.combine(taken.date() + dt.timedelta(days=1), dt.time())
+        if row[0] in seen:
+            continue
+        seen.add(row[0])
+        if row[1] in newest and ends <= newest[row[1]] - dt.timedelta(hours=48):
+            late.add(row[0])
+        else:
+            open_days.setdefault((row[1], taken.date()), []).append(row[5])
+        newest[row[1]] = max(newest.get(row[1], taken), taken)
+    ended = {k: v for k, v in open_days.items() if dt.datetime.combine(k[1], dt.time()) + dt.timedelta(days=3) <= newest[k[0]]}
+    assert len(late) > 5 and len(ended) > 10
+    edges = [len(rows) * i // files for i in range(files + 1)]
+    while any(0 < e < len(rows) and rows[e - 1][-1] == rows[e][-1] for e in edges):
+        edges = [e + (0 < e < len(rows) and rows[e - 1][-1] == rows[e][-1]) for e in edges]
+    for i, (begin, end) in enumerate(zip(edges[:-1], edges[1:])):
+        drop(spark, rows[begin:end], f"{tmp_path}/landing/d{i}")
+        time.sleep(0.01)
+    late_data_daily_means(observation_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/daily", f"{tmp_path}/late", f"{tmp_path}/ckpt")
+    daily = VersionedFolder(spark, f"{tmp_path}/daily").read().collect()
+    assert {(r["station_code"], r["formatted_date"]): (r["readings"], r["avg_temperature_c"]) for r in daily} == {
+        key: (len(values), pytest.approx(sum(values) / len(values))) for key, values in ended.items()
+    }
+    assert len(daily) == len(ended)
+    assert sorted(r["obs_id"] for r in VersionedFolder(spark, f"{tmp_path}/late").read().collect()) == sorted(late)

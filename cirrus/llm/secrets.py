@@ -19,8 +19,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate is a run of at least 20 key characters.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{20,}={0,2}")
+#: A candidate is what is assigned to a name such as ``password`` or ``api_key``, from 6
+#: characters on, or else any run of at least 20 key characters.
+CANDIDATE = re.compile(
+    r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|auth|private)[_\-]?key)[\w\-]{0,20}"
+    r"[\"']?\s{0,4}[:=]{1,2}\s{0,4}[\"']?(?P<named>[^\s\"'<>]{6,})"
+    r"|(?P<long>[A-Za-z0-9+/_\-]{20,}={0,2})"
+)
 #: Characters before and after a candidate in which its neighbouring words are sought.
 NEAR = 40
 #: Labelled findings that the forest is trained on, and its trees.
@@ -37,7 +42,7 @@ FINDINGS = pa.schema(
 
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """Every run of key characters: doc_id, path, start (character), candidate, and the text before and after.
+    """Everything that may be a secret: doc_id, path, start (character), candidate, and the text before and after.
 
     Null and empty texts have none; a null path stays null. Repeated rows give repeated
     candidates.
@@ -49,8 +54,8 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
                 rows = []
                 for doc_id, where, text in zip(*(column.to_pylist() for column in batch.slice(at, 1024).columns), strict=True):
                     for found in CANDIDATE.finditer(text or ""):
-                        start, end = found.span()
-                        rows.append((doc_id, where, start, found[0], text[max(start - NEAR, 0) : start], text[end : end + NEAR]))
+                        start, end = found.span(found.lastgroup)
+                        rows.append((doc_id, where, start, text[start:end], text[max(start - NEAR, 0) : start], text[end : end + NEAR]))
                 columns = list(zip(*rows, strict=True)) or [()] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, FINDINGS.types, strict=True)], schema=FINDINGS)
 
@@ -117,20 +122,27 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     return described.withColumn("features", array_to_vector("x")).drop("x")
 
 
-def fit_findings(labelled: DataFrame, dictionary: frozenset[str], rows: int = SAMPLE_ROWS) -> RandomForestClassificationModel:
+def fit_findings(labelled: DataFrame, dictionary: frozenset[str], rows: int = SAMPLE_ROWS) -> RandomForestClassificationModel | None:
     """A forest from labelled findings: path, candidate, before, after and is_secret (0 or 1).
 
     Up to ``rows`` of them are used, chosen by a hash of their content. Rows without a label
-    are skipped; at least one labelled row is needed.
+    are skipped. Unless both labels occur there is nothing to learn, and no forest.
     """
     known = labelled.select("path", "candidate", "before", "after", F.col("is_secret").cast("double").alias("label"))
-    sample = known.filter("label is not null").orderBy(F.xxhash64("candidate", "before", "after", "path"), "label").limit(rows)
+    sample = known.filter("label is not null").orderBy(F.xxhash64("candidate", "before", "after", "path"), "label").limit(rows).persist()
+    if sample.select("label").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=8, featureSubsetStrategy="sqrt", seed=3, minInstancesPerNode=2)
     return forest.fit(_described(sample, dictionary))
 
 
-def judge_findings(findings: DataFrame, forest: RandomForestClassificationModel, dictionary: frozenset[str]) -> DataFrame:
-    """``findings`` with score (0 to 1) and is_secret; false positives stay, marked as such."""
+def judge_findings(findings: DataFrame, forest: RandomForestClassificationModel | None, dictionary: frozenset[str]) -> DataFrame:
+    """``findings`` with score (0 to 1) and is_secret; false positives stay, marked as such.
+
+    Without a forest nothing is ruled out: every finding counts as a secret, with a null score.
+    """
+    if forest is None:
+        return findings.select("*", F.lit(None).cast("double").alias("score"), F.lit(True).alias("is_secret"))
     scored = forest.transform(_described(findings, dictionary))
     score = vector_to_array("probability")[1]
     return scored.select(*findings.columns, score.alias("score"), (score >= SECRET_FROM).alias("is_secret"))

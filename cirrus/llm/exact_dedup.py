@@ -1,8 +1,9 @@
 """Exact deduplication against a persistent index of text digests.
 
-The index is a table bucketed and sorted by digest. New documents are digested, reduced to
-one row per distinct text, anti-joined with the index on the digest and appended. Both
-sides of that join lie in the same buckets, so the index is never shuffled. Digests are
+The index is a table bucketed and sorted by digest. Each delivery of documents is digested,
+reduced to one row per distinct text, anti-joined with the index on the digest and appended.
+Both sides of that join lie in the same buckets, so the index is never shuffled. A second
+table of the same layout counts the rows that each delivery had of each text. Digests are
 SHA-256 over the text with each run of ASCII white space as one space.
 """
 
@@ -13,6 +14,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cirrus.llm.columns import free_names
+from cirrus.runtime import run_folder
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Buckets of a new index. A bucket is one task's share of the merge join, so an index of
 #: billions of digests (about 50 bytes each) wants thousands.
@@ -34,23 +38,30 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def _append(rows: DataFrame, table: str, buckets: int) -> None:
+    dealt = rows.repartition(buckets, "digest")
+    dealt.write.format("parquet").mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table)
+
+
 def create_index(spark: SparkSession, index: str, buckets: int = INDEX_BUCKETS) -> None:
-    """An empty digest index as a catalog table, unless it exists."""
-    if not spark.catalog.tableExists(index):
-        empty = spark.createDataFrame([], "digest binary, keep_id bigint, group_size bigint")
-        empty.write.format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
+    """An empty digest index as a catalog table with its files in the shared folder, unless it exists."""
+    for table, columns in ((index, "digest binary, keep_id bigint"), (f"{index}_rows", "digest binary, n bigint, delivery string")):
+        if not spark.catalog.tableExists(table):
+            new = spark.createDataFrame([], columns).write.format("parquet").option("path", run_folder(spark, table))
+            new.bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table)
 
 
-def append_new(documents: DataFrame, index: str, buckets: int = INDEX_BUCKETS) -> None:
-    """Add the texts of ``documents`` that the index does not hold yet.
+def append_new(documents: DataFrame, index: str, delivery: str = "", buckets: int = INDEX_BUCKETS) -> None:
+    """Add the texts of one delivery that the index does not hold yet, and count all its rows.
 
-    An entry keeps the id and group size of the delivery that brought the text first. A
-    repeated append of the same documents adds nothing.
+    An entry keeps the id of the delivery that brought the text first. A delivery appended again
+    under its name, as after a stop, adds and counts nothing twice.
     """
     spark = documents.sparkSession
-    fresh = _distinct_texts(documents).join(spark.table(index).select("digest"), "digest", "left_anti")
-    staged = fresh.repartition(buckets, "digest")
-    staged.write.format("parquet").mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
+    texts, rows = _distinct_texts(documents), f"{index}_rows"
+    _append(texts.join(spark.table(index), "digest", "left_anti").select("digest", "keep_id"), index, buckets)
+    if spark.table(rows).filter(F.col("delivery") == delivery).isEmpty():
+        _append(texts.select("digest", F.col("group_size").alias("n"), F.lit(delivery).alias("delivery")), rows, buckets)
 
 
 def new_index_name() -> str:
@@ -58,26 +69,31 @@ def new_index_name() -> str:
     return f"text_digests_{uuid.uuid4().hex[:12]}"
 
 
+def _new_index(documents: DataFrame) -> str:
+    index = new_index_name()
+    create_index(documents.sparkSession, index)
+    append_new(documents, index)
+    return index
+
+
 def duplicate_report(documents: DataFrame, index: str | None = None) -> DataFrame:
     """Each document with the document that stands for its text.
 
     Returns doc_id, keep_id (smallest id of equal texts), group_size, kept and text_sha256.
-    Without ``index`` the documents start a new one. With an index that earlier deliveries
-    filled, a text known from them keeps the earlier id, so no new row of it is kept.
+    ``index`` must hold the documents; without it they start a new one. A text known from an
+    earlier delivery keeps the earlier id, so no new row of it is kept, and ``group_size``
+    counts the rows of all deliveries.
 
     Null text counts as empty. Where several rows repeat the same id and text, one of them
     is kept. A null id is kept only if no row of the text has an id. No input rows give an
     empty result. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    if index is None:
-        index = new_index_name()
-        create_index(spark, index)
-    append_new(documents, index)
+    spark, index = documents.sparkSession, index or _new_index(documents)
     digests = documents.select("doc_id", text_digest(F.col("text")).alias("digest"))
     rows = digests.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("copies"))
+    sizes = spark.table(f"{index}_rows").groupBy("digest").agg(F.sum("n").alias("group_size"))
     return (
-        rows.join(spark.table(index), "digest")
+        rows.join(spark.table(index).join(sizes, "digest"), "digest")
         .select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
         .select(
             "doc_id",
@@ -93,23 +109,22 @@ def drop_duplicates(documents: DataFrame, index: str | None = None) -> DataFrame
     """The documents whose text is new, one row per text, with all their columns.
 
     Of equal texts the row with the smallest id stays. Rows that repeat both id and text
-    are reduced to one of them; only those rows are shuffled with their texts.
+    are reduced to one of them; only those rows are shuffled with their texts. ``index`` must
+    hold the documents; without it they start a new one. Columns may have any names.
     """
-    spark = documents.sparkSession
-    if index is None:
-        index = new_index_name()
-        create_index(spark, index)
-    append_new(documents, index)
+    spark, index = documents.sparkSession, index or _new_index(documents)
+    own_id, digest, copies, own_digest = free_names(documents, "id", "digest", "copies", "own_digest")
     digests = documents.select("doc_id", text_digest(F.col("text")).alias("digest"))
-    rows = digests.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = digests.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("copies"))
     first = (
         rows.join(spark.table(index), "digest")
         .filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "_copies")
+        .select(F.col("doc_id").alias(own_id), F.col("digest").alias(digest), F.col("copies").alias(copies))
     )
-    kept = documents.withColumn("_text_digest", text_digest(F.col("text"))).join(
-        first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest"))
+    columns = [F.col(f"`{name}`") for name in documents.columns]
+    kept = documents.withColumn(own_digest, text_digest(F.col("text"))).join(
+        first, F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(own_digest) == F.col(digest))
     )
-    single = kept.filter("_copies = 1").select(*documents.columns)
-    repeated = kept.filter("_copies > 1").dropDuplicates(["_text_digest"]).select(*documents.columns)
+    single = kept.filter(F.col(copies) == 1).select(*columns)
+    repeated = kept.filter(F.col(copies) > 1).dropDuplicates([own_digest]).select(*columns)
     return single.unionByName(repeated)

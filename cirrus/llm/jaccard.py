@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cirrus.llm.columns import free_names
 from cirrus.llm.components import connected_components
 from cirrus.llm.words import Words, buffers, mix, shingle_hashes
 from cirrus.runtime import run_folder
@@ -337,6 +338,18 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
 
 
 def keep_one_per_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays."""
-    groups = similar_groups(documents, words, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(groups, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """The documents without near duplicates: of each group the one with the smallest id stays.
+
+    Rows are told apart by id and text together, so a row is never dropped for another that
+    shares its id, and of near copies without an id one stays. Rows that repeat both stay or go
+    together. Columns may have any names.
+    """
+    (dropped,) = free_names(documents, "dropped")
+    row_key = F.xxhash64("doc_id", "text")
+    rows = documents.select(row_key.alias("doc_id"), "text")
+    groups = similar_groups(rows, words, percent).select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    ids = documents.select(row_key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))
+    firsts = groups.distinct().join(ids, "key").groupBy("group").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    others = groups.distinct().join(firsts, "group").filter("key != first.key").select(F.col("key").alias(dropped))
+    return documents.join(others, row_key == F.col(dropped), "left_anti")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from cirrus.llm.columns import free_names
 from cirrus.llm.words import Words, buffers
 
 #: Hashed words, singular vectors kept, and spare ones that make the random projection accurate.
@@ -297,8 +298,10 @@ def _covered(passage: Passage, hashes: np.ndarray, text: np.ndarray, start: int,
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with their own columns.
 
-    Each row is judged by its own text, so a missing or repeated id does not matter.
+    Each row is judged by its own text, so a missing or repeated id does not matter. Columns
+    may have any names.
     """
+    (found,) = free_names(documents, "leaked")
     digest = F.xxhash64("text")
-    leaked = find_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(leaked, digest == F.col("_leaked"), "left_anti")
+    leaked = find_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(found)).distinct()
+    return documents.join(leaked, digest == F.col(found), "left_anti")

@@ -62,8 +62,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with the one that stands for its text, through a new digest index."""
-    return exact_dedup.duplicate_report(read_table(spark, data_dir, "documents"))
+    """Each document with the one that stands for its text, after two deliveries in order of their ids."""
+    documents, index = read_table(spark, data_dir, "documents"), exact_dedup.new_index_name()
+    middle = documents.select(F.percentile_approx("doc_id", 0.5)).first()[0]
+    later = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    exact_dedup.create_index(spark, index)
+    exact_dedup.append_new(documents.filter(~later), index, "first")
+    exact_dedup.append_new(documents.filter(later), index, "second")
+    return exact_dedup.duplicate_report(documents, index)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

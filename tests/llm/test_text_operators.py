@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.llm import chat, exact_dedup, html_text, jaccard, leaks, mixing, quality, toxicity, warc
 from cirrus.llm.components import connected_components
@@ -48,6 +49,33 @@ def test_known_texts_are_not_appended_again(spark, texts):
     assert spark.table(index).count() == before
 
 
+def test_a_later_delivery_meets_known_texts(spark):
+    rows = [[(1, "a  b"), (2, "c"), (3, "a b")], [(4, "a\tb"), (5, "d"), (6, "d"), (None, "c")]]
+    deliveries = [spark.createDataFrame(given, "doc_id bigint, text string") for given in rows]
+    index = exact_dedup.new_index_name()
+    exact_dedup.create_index(spark, index)
+    for name, delivery in (("one", deliveries[0]), ("two", deliveries[1]), ("two", deliveries[1])):
+        exact_dedup.append_new(delivery, index, name)
+    assert spark.table(index).count() == 3
+    report = exact_dedup.duplicate_report(deliveries[0].unionByName(deliveries[1]), index).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in report} == {
+        (1, 1, 3, True), (3, 1, 3, False), (4, 1, 3, False), (2, 2, 2, True), (None, 2, 2, False), (5, 5, 2, True), (6, 5, 2, False),
+    }
+    assert [r.doc_id for r in exact_dedup.drop_duplicates(deliveries[1], index).collect()] == [5]
+
+
+def test_near_copies_are_judged_row_by_row(spark):
+    """Rows without an id, and clean rows that share the id of a copy; columns clash with the helpers' names."""
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, 0), (1, "clean " * 3, 1), (2, text + " x", 2), (2, "clean too", 3), (None, text + " y", 4), (None, "alone", 5), (None, None, 6)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, _dropped int").withColumns({name: F.col("_dropped") for name in ("_id", "_digest", "_leaked", "__id")})
+    kept = jaccard.keep_one_per_group(documents)
+    assert kept.columns == documents.columns and sorted(r["_dropped"] for r in kept.collect()) == [0, 1, 3, 5, 6]
+    assert exact_dedup.drop_duplicates(documents).count() == 7
+    none = spark.createDataFrame([], "item_id bigint, text string")
+    assert leaks.drop_leaks(documents, none).count() == 7
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (1, 80)])
 def test_similar_groups_match_all_pairs(texts, words, percent):
     given = []

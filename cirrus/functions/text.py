@@ -10,9 +10,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: The white space that codes may have around them: space, tab, line ends, form feed.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def station_key(code: Column | str) -> Column:
-    """Natural station key: the stored code trimmed of surrounding spaces and upper-cased."""
-    return F.upper(F.trim(_col(code)))
+    """Natural station key: the stored code trimmed of surrounding white space and upper-cased."""
+    return F.upper(F.trim(_col(code), F.lit(WHITE_SPACE)))
 
 
 def null_token(text: Column | str, token: str = "null") -> Column:

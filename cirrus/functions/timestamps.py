@@ -21,6 +21,14 @@ def to_utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from one ``timestamp_ntz`` to another, as a decimal.
+
+    ``timestamp_diff`` would read both in the session time zone, where an hour may be missing.
+    """
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 _OFFSET_LETTERS = set("ZXxOVz")
 
 

@@ -52,7 +52,10 @@ def number_rows(
     offsets = slices.select(
         "_pid", *keys, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
     )
-    joined = tagged.join(offsets, ["_pid", *keys], "inner")
+    # Rows without a key are a group like any other.
+    names = {k: f"_of_{k}" for k in ("_pid", *keys)}
+    same = [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()]
+    joined = tagged.join(offsets.withColumnsRenamed(names), same, "inner")
     position = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
     return joined.select(*df.columns, position.cast("bigint").alias(name))
 

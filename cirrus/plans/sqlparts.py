@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from cirrus.schema import MEASURES
 
-STATION = "upper(trim(station_code))"
+STATION = "upper(trim(station_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 READING_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3} [+-]\d{4}$"
 OBSERVED = (
     f"CASE WHEN regexp_full_match(formatted_date, '{READING_RE}') "

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.timestamps import parse_utc
 from cirrus.schema import CSV_COLUMNS, CSV_NUMERIC, NULL_TOKENS
+from cirrus.sources.csv import NUMBER
 
 BATCH_LINES = 20_000
 ARCHIVES_PER_TASK = 16
@@ -172,7 +173,7 @@ def typed_readings(lines: DataFrame) -> DataFrame:
     for i, name in enumerate(CSV_COLUMNS):
         raw = F.col(f"f{i}")
         value = F.when(missing_token(raw), F.lit(None).cast("string")).otherwise(raw)
-        fields[name] = value.try_cast("double") if name in CSV_NUMERIC else value
+        fields[name] = F.when(value.rlike(NUMBER), value.try_cast("double")) if name in CSV_NUMERIC else value
     return lines.select(
         "archive_name",
         "member",

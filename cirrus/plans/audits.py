@@ -3,15 +3,15 @@ imputation and the station-enriched daily table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.text import nan_to_null, station_key
-from cirrus.functions.timestamps import parse_utc
+from cirrus.functions.timestamps import parse_utc, seconds_between
 from cirrus.operators import weather
 from cirrus.operators.enrich import registration_as_of
 from cirrus.plans import sqlparts as q
-from cirrus.schema import MEASURES
+from cirrus.schema import DAILY_COLUMNS, MEASURES
 from cirrus.sources.tables import read_table
 
 
@@ -116,16 +116,12 @@ def late_arrivals(spark: SparkSession, data_dir: str, threshold_hours: int = 24)
     """Per station: timed readings, those arriving more than ``threshold_hours`` after
     they were taken, and the longest delay in whole seconds."""
     timed = weather.keyed_readings(_obs(spark, data_dir), ()).where(F.col("observed_at").isNotNull())
-    delay = (
-        F.timestamp_diff("MICROSECOND", F.col("observed_at"), F.col("received_at").cast("timestamp_ntz"))
-    )
-    out = timed.groupBy("station_code").agg(
+    delay = seconds_between(F.col("observed_at"), F.col("received_at").cast("timestamp_ntz"))
+    return timed.groupBy("station_code").agg(
         F.count(F.lit(1)).alias("timed_readings"),
-        F.count_if(delay > F.lit(threshold_hours * 3600 * 1_000_000)).alias("late_readings"),
-        F.max(delay).alias("_max"),
+        F.count_if(delay > F.lit(threshold_hours * 3600)).alias("late_readings"),
+        F.max(delay).cast("bigint").alias("max_delay_seconds"),
     )
-    seconds = F.when(F.col("_max") >= 0, F.floor(F.col("_max") / 1_000_000)).otherwise(F.ceil(F.col("_max") / 1_000_000))
-    return out.select("station_code", "timed_readings", "late_readings", seconds.cast("bigint").alias("max_delay_seconds"))
 
 
 LATE_ARRIVALS_SQL = f"""
@@ -273,3 +269,62 @@ SELECT station_code, CAST(row_number() OVER w AS INTEGER) AS registration, stati
             THEN lag(lower(trim(station_name))) OVER w <> lower(trim(station_name)) END AS renamed
 FROM (SELECT station_id, {q.STATION} AS station_code, station_name, latitude, longitude, valid_from FROM stations)
 WINDOW w AS (PARTITION BY station_code ORDER BY valid_from, station_id)"""
+
+
+#: Largest difference between two numbers that count as equal.
+ROUNDING = 0.000001
+
+
+def loaded_daily_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loaded daily table lacks, holds without readings, or holds with other values.
+
+    One row per station and day of either side: ``missing`` days are only in the readings,
+    ``unsupported`` ones only in the table, ``changed`` ones differ in ``changed_columns``.
+    Of several loaded rows the one loaded last is compared. Both sides meet in one aggregate.
+    """
+    keys, columns = ["station_code", "formatted_date"], DAILY_COLUMNS[2:]
+    expected, loaded = weather.daily_table(weather.clean_readings(_obs(spark, data_dir))), read_table(spark, data_dir, "loaded_daily")
+    numbers = {name for name, kind in expected.dtypes if kind == "double"}
+    values = F.struct(*[nan_to_null(c).alias(c) if c in numbers else F.col(c) for c in columns])
+    rows = expected.select(*keys, values.alias("expected")).unionByName(
+        loaded.select(*keys, F.struct("loaded_at", "id", values.alias("row")).alias("loaded")), allowMissingColumns=True
+    )
+    both = rows.groupBy(*keys).agg(
+        F.max("expected").alias("expected"), F.max("loaded").alias("loaded"), F.count("loaded").alias("loaded_rows")
+    )
+
+    def differs(c: str) -> Column:
+        now, then = F.col(f"expected.{c}"), F.col(f"loaded.row.{c}")
+        close = F.coalesce(F.abs(now - then) <= ROUNDING, F.lit(False)) if c in numbers else F.lit(False)
+        return ~(now.eqNullSafe(then) | close)
+
+    in_both = F.col("expected").isNotNull() & F.col("loaded").isNotNull()
+    changed = F.array_compact(F.array(*[F.when(in_both & differs(c), F.lit(c)) for c in columns]))
+    status = (
+        F.when(F.col("loaded").isNull(), "missing").when(F.col("expected").isNull(), "unsupported")
+        .when(F.size(changed) > 0, "changed").otherwise("same")
+    )
+    return both.select(*keys, "loaded_rows", status.alias("status"), changed.alias("changed_columns"))
+
+
+def _differs_sql(column: str) -> str:
+    if column in ("precip_type", "wind_strength"):
+        return f"e.{column} IS DISTINCT FROM l.{column}"
+    return f"coalesce(abs(e.{column} - {q.nan(f'l.{column}')}) > {ROUNDING}, e.{column} IS DISTINCT FROM {q.nan(f'l.{column}')})"
+
+
+LOADED_DAILY_AUDIT_SQL = f"""
+WITH {q.cleaned_sql()}, e AS (SELECT *, true AS found FROM ({q.daily_sql()})),
+l AS (
+  SELECT *, count(*) OVER (PARTITION BY station_code, formatted_date) AS n FROM loaded_daily
+  QUALIFY row_number() OVER (PARTITION BY station_code, formatted_date ORDER BY loaded_at DESC, id DESC) = 1
+), compared AS (
+  SELECT station_code, formatted_date, coalesce(l.n, 0) AS loaded_rows, e.found AS expected,
+         list_filter([{", ".join(f"CASE WHEN {_differs_sql(c)} THEN '{c}' END" for c in DAILY_COLUMNS[2:])}], lambda x: x IS NOT NULL) AS names
+  FROM e FULL JOIN l USING (station_code, formatted_date)
+)
+SELECT station_code, formatted_date, loaded_rows,
+       CASE WHEN loaded_rows = 0 THEN 'missing' WHEN expected IS NULL THEN 'unsupported'
+            WHEN len(names) > 0 THEN 'changed' ELSE 'same' END AS status,
+       CASE WHEN loaded_rows > 0 AND expected THEN names ELSE [] END AS changed_columns
+FROM compared"""

@@ -148,3 +148,25 @@ def test_late_readings_do_not_depend_on_the_cut(spark, tmp_path, files):
     }
     assert len(daily) == len(ended)
     assert sorted(r["obs_id"] for r in VersionedFolder(spark, f"{tmp_path}/late").read().collect()) == sorted(late)
+
+
+def test_silences_do_not_depend_on_batches_and_are_raised_while_they_last(spark, tmp_path):
+    from cirrus.streaming.silences import SilenceWatch, silences
+
+    # Made up: A falls silent twice, B is unknown but shows the time, C never sends.
+    def at(day, hour=0):
+        return dt.datetime(2020, 1, day, hour)
+
+    arrivals = [("a ", at(1)), ("A", at(2)), ("A", at(4)), ("B", at(5, 1)), ("B", at(5, 2)), ("A", at(6)), ("A", at(6)), ("B", at(9))]
+    known = spark.createDataFrame([("A",), ("C",)], "station_code string")
+    want = {("A", at(2), at(4)), ("A", at(4), at(6)), ("A", at(6), None)}
+    for cuts in ([8], [1, 2, 3, 4, 5, 6, 7, 8], [3, 5, 8]):
+        folder, start = f"{tmp_path}/{len(cuts)}", 0
+        for batch, end in enumerate(cuts):
+            rows = spark.createDataFrame(arrivals[start:end], "station_code string, received_at timestamp_ntz")
+            SilenceWatch(spark, known, folder)(rows, batch)
+            SilenceWatch(spark, known, folder)(rows, batch)  # the batch runs again after a stop
+            if end == 5:
+                assert ("A", at(4), None) in {tuple(r) for r in silences(spark, folder).collect()}
+            start = end
+        assert {tuple(r) for r in silences(spark, folder).collect()} == want

@@ -4,8 +4,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.functions import WIND_CLASSES, month_label, parse_utc, wind_strength
+from cirrus.functions.text import station_key
+from cirrus.functions.timestamps import seconds_between
 
 
 def test_wind_bounds(spark):
@@ -67,3 +70,14 @@ def test_layout_without_offset_reads_as_utc(spark):
         assert got == [dt.datetime(2020, 1, 1, 0, 30), None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+
+
+def test_station_codes_lose_any_white_space_around_them(spark):
+    codes = spark.createDataFrame([("\t ws 1\r\n",)], "c string")
+    assert codes.select(station_key("c")).first()[0] == "WS 1"
+
+
+def test_seconds_between_do_not_depend_on_the_session_zone(spark):
+    # Clocks in the session's zone skip from 02:00 to 03:00 on this date.
+    times = spark.sql("SELECT TIMESTAMP_NTZ'2016-03-13 02:56:00.5' AS a, TIMESTAMP_NTZ'2016-03-13 03:00:00' AS b")
+    assert float(times.select(seconds_between(F.col("a"), F.col("b"))).first()[0]) == 239.5

@@ -39,3 +39,9 @@ def test_top_k(spark):
     want = src.groupby("g").head(3)
     assert len(out.dropna(subset=["t"])) == len(want) or len(out) >= len(want)
     assert out.groupby("g")["rank"].max().max() == 3
+
+
+def test_rows_without_a_key_are_numbered_too(spark):
+    rows = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "g string, t int")
+    got = {(r["g"], r["t"]): r["position"] for r in number_rows(rows, ["g"], [F.col("t")]).collect()}
+    assert got == {(None, 1): 1, (None, 3): 2, ("a", 2): 1}

@@ -1,12 +1,13 @@
 """Distributed scan of zipped CSV deliveries.
 
 An archive table holds one zip per row (``archive_name``, ``landed_at``, ``content``).
-Zip files do not split, so the unit of parallelism is the archive: the rows are spread
-over enough tasks that each holds a bounded number of archives, and each task unpacks
-its archives with ``mapInPandas``, streaming every CSV member through Python's CSV
-reader (quoted fields, CRLF or LF, a leading byte order mark) and emitting batches of
-at most ``BATCH_LINES`` lines.  Everything after that — missing-value tokens, types,
-time parsing, station keys — is Spark expressions on the landed lines.
+The unit of parallelism is the member: a first pass reads each archive's directory and
+cuts its members out still compressed, the members are spread over tasks, and each task
+streams its members through Python's CSV reader (quoted fields, CRLF or LF, a leading
+byte order mark) and emits batches of at most ``BATCH_LINES`` lines.  So an archive with
+many members is unpacked by many tasks, and only compressed bytes are shuffled.
+Everything after that — missing-value tokens, types, time parsing, station keys — is
+Spark expressions on the landed lines.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import csv
 import io
 import math
+import struct
 import zipfile
 from collections.abc import Iterator
 
@@ -28,6 +30,14 @@ from cirrus.sources.csv import NUMBER
 BATCH_LINES = 20_000
 ARCHIVES_PER_TASK = 16
 
+# Where a member's local header states the lengths of its name and extra field, and the
+# header's size without them.
+_LENGTHS_AT, _LOCAL_HEADER = 26, 30
+
+PACKED_SCHEMA = (
+    "archive_name string, member string, is_csv boolean, uncompressed_bytes bigint, "
+    "method int, crc bigint, packed binary"
+)
 MEMBER_SCHEMA = "archive_name string, member string, is_csv boolean, uncompressed_bytes bigint, data_lines bigint"
 LINE_SCHEMA = (
     "archive_name string, member string, line bigint, n_fields int, raw string, "
@@ -80,22 +90,46 @@ def _records(stream) -> Iterator[tuple[int, list[str], str]]:
         yield start, fields, raw
 
 
-def _member_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _packed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each archive's members, CSV members with their compressed bytes; one frame per member."""
     for pdf in batches:
-        out = []
         for name, content in zip(pdf["archive_name"], pdf["content"]):
             with _open(name, content) as zf:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    lines = None
+                    packed = None
                     if is_csv_member(info.filename):
-                        with zf.open(info) as stream:
-                            lines = sum(1 for start, _, _ in _records(stream) if start > 1)
-                    out.append((name, info.filename, is_csv_member(info.filename), info.file_size, lines))
-        yield pd.DataFrame(out, columns=["archive_name", "member", "is_csv", "uncompressed_bytes", "data_lines"]).astype(
-            {"data_lines": "Int64"}
-        )
+                        zf.open(info).close()  # raises on a damaged header or a password
+                        lengths = struct.unpack_from("<HH", content, info.header_offset + _LENGTHS_AT)
+                        start = info.header_offset + _LOCAL_HEADER + sum(lengths)
+                        packed = bytes(content[start : start + info.compress_size])
+                    yield pd.DataFrame({
+                        "archive_name": [name], "member": [info.filename], "is_csv": [packed is not None],
+                        "uncompressed_bytes": [info.file_size], "method": [info.compress_type], "crc": [info.CRC],
+                        "packed": [packed],
+                    })
+
+
+def _unpacked(row) -> zipfile.ZipExtFile:
+    """A packed member as a stream of its text, checked against its checksum at the end."""
+    info = zipfile.ZipInfo(row.member)
+    info.compress_type, info.CRC = row.method, row.crc
+    info.compress_size, info.file_size = len(row.packed), row.uncompressed_bytes
+    return zipfile.ZipExtFile(io.BytesIO(row.packed), "r", info)
+
+
+def _member_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        counts = []
+        for row in pdf.itertuples(index=False):
+            lines = None
+            if row.is_csv:
+                with _unpacked(row) as stream:
+                    lines = sum(1 for start, _, _ in _records(stream) if start > 1)
+            counts.append(lines)
+        listed = pdf[["archive_name", "member", "is_csv", "uncompressed_bytes"]]
+        yield listed.assign(data_lines=pd.array(counts, "Int64"))
 
 
 def _line_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,20 +137,16 @@ def _line_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["archive_name", "member", "line", "n_fields", "raw"] + [f"f{i}" for i in range(width)]
     buf: list[tuple] = []
     for pdf in batches:
-        for name, content in zip(pdf["archive_name"], pdf["content"]):
-            with _open(name, content) as zf:
-                for info in zf.infolist():
-                    if info.is_dir() or not is_csv_member(info.filename):
+        for row in pdf.itertuples(index=False):
+            with _unpacked(row) as stream:
+                for start, fields, raw in _records(stream):
+                    if start == 1:
                         continue
-                    with zf.open(info) as stream:
-                        for start, fields, raw in _records(stream):
-                            if start == 1:
-                                continue
-                            padded = (fields + [None] * width)[:width]
-                            buf.append((name, info.filename, start, len(fields), raw, *padded))
-                            if len(buf) >= BATCH_LINES:
-                                yield pd.DataFrame(buf, columns=cols)
-                                buf = []
+                    padded = (fields + [None] * width)[:width]
+                    buf.append((row.archive_name, row.member, start, len(fields), raw, *padded))
+                    if len(buf) >= BATCH_LINES:
+                        yield pd.DataFrame(buf, columns=cols)
+                        buf = []
     if buf:
         yield pd.DataFrame(buf, columns=cols)
 
@@ -132,21 +162,20 @@ def archive_files(spark, folder: str) -> DataFrame:
     )
 
 
-def spread_archives(archives: DataFrame, per_task: int = ARCHIVES_PER_TASK) -> DataFrame:
-    """Spread archives over tasks so that each task unpacks a bounded number of them.
+def packed_members(archives: DataFrame, per_task: int = ARCHIVES_PER_TASK) -> DataFrame:
+    """The members of all archives, still compressed, spread over tasks member by member.
 
-    The row count comes from Parquet metadata; the shuffle moves each archive once.
+    There is a task for every ``per_task`` archives, and at least one per core.  The count
+    of archives comes from Parquet metadata; the shuffle moves each compressed member once.
     """
-    spark = archives.sparkSession
-    n = archives.count()
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n / per_task), 1)
-    return archives.repartition(parts, "archive_name")
+    parts = max(archives.sparkSession.sparkContext.defaultParallelism, math.ceil(archives.count() / per_task))
+    packed = archives.select("archive_name", "content").mapInPandas(_packed_rows, PACKED_SCHEMA)
+    return packed.repartition(parts, "archive_name", "member")
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """One row per member of each archive: name, CSV flag, size and data-line count."""
-    spread = spread_archives(archives.select("archive_name", "content"))
-    return spread.mapInPandas(_member_rows, MEMBER_SCHEMA)
+    return packed_members(archives).mapInPandas(_member_rows, MEMBER_SCHEMA)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -156,8 +185,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     ``raw`` (the line without its end or a byte order mark) and ``f0..f10`` (the
     header's fields in order, null where a short line has none).
     """
-    spread = spread_archives(archives.select("archive_name", "content"))
-    return spread.mapInPandas(_line_rows, LINE_SCHEMA)
+    return packed_members(archives).where("is_csv").mapInPandas(_line_rows, LINE_SCHEMA)
 
 
 def missing_token(field) -> F.Column:

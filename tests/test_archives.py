@@ -5,9 +5,11 @@ The archives are built in the test; their readings are made up.
 
 import io
 import zipfile
+from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.schema import CSV_HEADER
 from cirrus.sources.archives import archive_lines, archive_members, ingest_archives, line_problems
@@ -89,6 +91,27 @@ def test_unreadable_archive_fails(spark):
         archive_members(bad).collect()
 
 
+def test_members_of_one_archive_are_unpacked_by_several_tasks(spark):
+    line = "2020-01-01 00:00:00.000 +0000,Clear,rain,5,4,0.5,3,90,10,1010,x"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for month in range(1, 13):
+            method = zipfile.ZIP_DEFLATED if month % 2 else zipfile.ZIP_STORED
+            zf.writestr(f"WS0000001/2020-{month:02}.csv", member_text([line] * month), compress_type=method)
+    one = spark.createDataFrame([("year.zip", buf.getvalue())], "archive_name string, content binary")
+    lines = archive_lines(one).select("member", F.spark_partition_id().alias("task")).collect()
+    assert sorted(Counter(r["member"] for r in lines).values()) == list(range(1, 13))
+    assert len({r["task"] for r in lines}) > 1
+
+
+def test_damaged_member_fails(spark):
+    content = bytearray(make_zip({"WS0000001/2020-01.csv": member_text(["damaged on purpose for this test"])}))
+    content[content.index(b"damaged")] ^= 1
+    bad = spark.createDataFrame([("x.zip", bytes(content))], "archive_name string, content binary")
+    with pytest.raises(Exception, match="Bad CRC"):
+        archive_lines(bad).collect()
+
+
 def test_zip_folder_reader(spark, tmp_path):
     from cirrus.sources.archives import archive_files
 

@@ -39,7 +39,12 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
 
 
 def _append(rows: DataFrame, table: str, buckets: int) -> None:
-    dealt = rows.repartition(buckets, "digest")
+    """Append to a bucketed table, each bucket as one file.
+
+    Rows are dealt by the number of their bucket, so a bucket is written by one task however
+    many partitions there are; four partitions for each bucket seldom give a task two of them.
+    """
+    dealt = rows.repartition(4 * buckets, F.pmod(F.hash("digest"), F.lit(buckets)))
     dealt.write.format("parquet").mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table)
 
 

@@ -162,6 +162,10 @@ def archive_files(spark, folder: str) -> DataFrame:
     )
 
 
+def _cut(archives: DataFrame) -> DataFrame:
+    return archives.select("archive_name", "content").mapInPandas(_packed_rows, PACKED_SCHEMA)
+
+
 def packed_members(archives: DataFrame, per_task: int = ARCHIVES_PER_TASK) -> DataFrame:
     """The members of all archives, still compressed, spread over tasks member by member.
 
@@ -169,8 +173,7 @@ def packed_members(archives: DataFrame, per_task: int = ARCHIVES_PER_TASK) -> Da
     of archives comes from Parquet metadata; the shuffle moves each compressed member once.
     """
     parts = max(archives.sparkSession.sparkContext.defaultParallelism, math.ceil(archives.count() / per_task))
-    packed = archives.select("archive_name", "content").mapInPandas(_packed_rows, PACKED_SCHEMA)
-    return packed.repartition(parts, "archive_name", "member")
+    return _cut(archives).repartition(parts, "archive_name", "member")
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
@@ -188,6 +191,11 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return packed_members(archives).where("is_csv").mapInPandas(_line_rows, LINE_SCHEMA)
 
 
+def arriving_lines(archives: DataFrame) -> DataFrame:
+    """:func:`archive_lines` for a stream of archives, each unpacked where it is read."""
+    return _cut(archives).where("is_csv").mapInPandas(_line_rows, LINE_SCHEMA)
+
+
 def missing_token(field) -> F.Column:
     """True where a field is empty or one of the missing-value tokens."""
     c = F.col(field) if isinstance(field, str) else field

@@ -24,7 +24,7 @@ from cirrus.functions.timestamps import parse_utc
 from cirrus.operators.summaries import first_value
 from cirrus.schema import DAILY_MEANS, MEASURES, MONTHLY_MEANS
 from cirrus.sinks.versions import VersionedFolder
-from cirrus.sources.archives import typed_readings, _line_rows, LINE_SCHEMA
+from cirrus.sources.archives import arriving_lines, typed_readings
 
 
 def typed_observations(stream: DataFrame) -> DataFrame:
@@ -145,6 +145,6 @@ def land_alerts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery
 
 def land_archives(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Unpack arriving archives and append their typed readings to ``sink``."""
-    lines = stream.select("archive_name", "content").mapInPandas(_line_rows, LINE_SCHEMA)
+    lines = arriving_lines(stream)
     readings = typed_readings(lines)
     return _run(readings.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)

@@ -36,6 +36,12 @@ def test_modes_prefer_smallest_on_ties(spark):
     assert got == {"a": ("rain", 1), "b": (None, 0), "c": ("Rain", 1)}
 
 
+def test_modes_are_taken_without_medians(spark):
+    df = spark.createDataFrame([("a", "snow"), ("a", "snow"), ("b", "rain"), ("b", None)], "k string, v string")
+    assert [tuple(r) for r in stats.medians_and_modes(df, (), ["v"]).collect()] == [("snow",)]
+    assert {tuple(r) for r in stats.medians_and_modes(df, (), ["v"], ["k"]).collect()} == {("a", "snow"), ("b", "rain")}
+
+
 def test_approx_medians_rank_bound(keyed):
     got = {r["station_code"]: r for r in approx_medians(keyed, MEASURES, ["station_code"]).collect()}
     pdf = keyed.select("station_code", *MEASURES).toPandas()

@@ -1,6 +1,6 @@
 """Streaming sources: readings landing as Parquet files and archives landing as zips.
 
-Files are taken oldest first (by modification time), a bounded number per micro-batch.
+Files are taken oldest first (by modification time), a bounded part of them per micro-batch.
 """
 
 from __future__ import annotations
@@ -19,12 +19,20 @@ OBSERVATION_SCHEMA = (
 #: week older than the newest one seen unless told otherwise; a late delivery must land.
 MAX_FILE_AGE = "36500d"
 
+#: Bytes of files read in one micro-batch. Each batch has a fixed cost, as it commits every
+#: partition of the state, so many small files are taken together.
+BATCH_BYTES = 256 * 1024**2
 
-def observation_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw readings from Parquet files dropped into ``folder`` (searched recursively)."""
+
+def observation_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw readings from Parquet files dropped into ``folder`` (searched recursively).
+
+    A micro-batch takes ``files_per_batch`` files, or by default files of ``BATCH_BYTES`` in all.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(OBSERVATION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)

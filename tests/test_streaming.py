@@ -33,6 +33,15 @@ def test_land_once_per_record_across_restart(spark):
     assert ids == [1, 2, 3, 4, 6, 7]
 
 
+def test_small_files_share_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="cirrus-stream-")
+    for i, row in enumerate(SEVEN):
+        drop(spark, [row], f"{root}/landing/d{i}")
+    query = jobs.land_observations(observation_stream(spark, f"{root}/landing"), f"{root}/landed", f"{root}/ckpt")
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [7]
+    assert spark.read.parquet(f"{root}/landed").count() == 6
+
+
 def test_daily_means_across_restart(spark):
     root = tempfile.mkdtemp(prefix="cirrus-stream-")
     landing = os.path.join(root, "landing")
@@ -141,7 +150,7 @@ def test_late_readings_do_not_depend_on_the_cut(spark, tmp_path, files):
     for i, (begin, end) in enumerate(zip(edges[:-1], edges[1:])):
         drop(spark, rows[begin:end], f"{tmp_path}/landing/d{i}")
         time.sleep(0.01)
-    late_data_daily_means(observation_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/daily", f"{tmp_path}/late", f"{tmp_path}/ckpt")
+    late_data_daily_means(observation_stream(spark, f"{tmp_path}/landing", 1), f"{tmp_path}/daily", f"{tmp_path}/late", f"{tmp_path}/ckpt")
     daily = VersionedFolder(spark, f"{tmp_path}/daily").read().collect()
     assert {(r["station_code"], r["formatted_date"]): (r["readings"], r["avg_temperature_c"]) for r in daily} == {
         key: (len(values), pytest.approx(sum(values) / len(values))) for key, values in ended.items()

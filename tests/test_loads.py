@@ -105,6 +105,14 @@ def test_refresh_leaves_quiet_stations_and_runs_without_news_alone(spark, tmp_pa
     assert history.manifest.versions.committed() == committed
 
 
+def test_refresh_writes_one_folder_for_all_its_stations(spark, tmp_path):
+    rows = [reading(i, "2020-01-01 12:00:00.000 +0000", "rain", 1.0, 1.0, 0.5, 1.0, 1.0, 1.0, station=f"WS000000{i}") for i in range(5)]
+    history = StationHistory(spark, str(tmp_path))
+    history.refresh(observations(spark, rows))
+    for table in (history.readings, history.daily, history.monthly):
+        assert len(history.manifest.folders(table.name)) == 1 and table.read().count() == 5
+
+
 def test_months_meet_their_days_through_published_names(spark, tmp_path):
     targets = WeatherTargets(spark, str(tmp_path))
     cleaned = weather.clean_readings(observations(spark))

@@ -23,7 +23,7 @@ def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFrame:
-    return weather.clean_readings(read_table(spark, data_dir, "observations"), dedup=dedup)
+    return weather.clean_readings(read_table(spark, data_dir, "observations"), dedup=dedup, columns=weather.SUMMARISED)
 
 
 def stored_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from cirrus.operators.cleaning import distinct_rows
 from cirrus.operators.enrich import registration_as_of
 
 STATIONS = (
@@ -33,3 +34,10 @@ def test_registration_as_of(spark):
         ("WS1", 10): (3, "Tie"),  # equal valid_from: the larger id
         ("WS9", 10): (None, None),
     }
+
+
+def test_columns_left_out_still_tell_rows_apart(spark):
+    rows = [(1, None, "x"), (1, "x", None), (1, "x", None), (2, "y", "y"), (2, "y", "y")]
+    df = spark.createDataFrame(rows, "id int, a string, b string")
+    assert sorted(r["id"] for r in distinct_rows(df, ["id"]).collect()) == [1, 1, 2]
+    assert distinct_rows(df).count() == 3

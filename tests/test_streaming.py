@@ -42,6 +42,21 @@ def test_small_files_share_a_batch(spark):
     assert spark.read.parquet(f"{root}/landed").count() == 6
 
 
+def test_state_has_no_more_partitions_than_cores(spark):
+    root = tempfile.mkdtemp(prefix="cirrus-stream-")
+    drop(spark, SEVEN, f"{root}/landing/d1")
+    shuffled, cores = "spark.sql.shuffle.partitions", max(8, spark.sparkContext.defaultParallelism)
+    before = spark.conf.get(shuffled)
+    spark.conf.set(shuffled, 5 * cores)
+    try:
+        jobs.maintain(jobs.daily_means_stream, observation_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt")
+        assert spark.conf.get(shuffled) == str(5 * cores)
+    finally:
+        spark.conf.set(shuffled, before)
+    for operator in os.listdir(f"{root}/ckpt/state"):
+        assert len([p for p in os.listdir(f"{root}/ckpt/state/{operator}") if p.isdigit()]) == cores
+
+
 def test_daily_means_across_restart(spark):
     root = tempfile.mkdtemp(prefix="cirrus-stream-")
     landing = os.path.join(root, "landing")

@@ -27,6 +27,20 @@ READ_OPTIONS = {
 }
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of the headered CSV files at ``path`` as text.
+
+    A file whose fields may hold line breaks has to be read by one task. Such a field leaves a
+    line with an odd number of quotes; without any, large files are read by many tasks. Lines
+    of spaces alone count as records only in files that are read whole.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    whole = (quotes % 2 == 1) | line.rlike(r"^[\x00-\x20]+$")
+    broken = not spark.read.text(path).where(whole).isEmpty()
+    return spark.read.options(**READ_OPTIONS | {"multiLine": str(broken).lower()}).csv(path)
+
+
 def null_tokens(df: DataFrame, tokens=NULL_TOKENS, but: tuple[str, ...] = ()) -> DataFrame:
     """Every text column, those in ``but`` aside, with the missing-value tokens turned into null."""
     nulls = {c: F.when(F.col(c).isin(*tokens), F.lit(None).cast("string")).otherwise(F.col(c)) for c in df.columns}
@@ -58,7 +72,7 @@ def infer_types(df: DataFrame) -> dict[str, str]:
 
 def read_csv_inferred(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFrame:
     """Headered CSV files at ``path`` with tokens as null and inferred column types."""
-    text = null_tokens(spark.read.options(**READ_OPTIONS).csv(path), tokens)
+    text = null_tokens(_read_text(spark, path), tokens)
     types = infer_types(text)
     return text.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 
@@ -77,7 +91,7 @@ def read_weather_csv(spark: SparkSession, path: str, station_code: str) -> DataF
     through), the missing-value tokens become null and the measures become doubles.
     Such files carry no station, so ``station_code`` names the series they belong to.
     """
-    text = null_tokens(spark.read.options(**READ_OPTIONS).csv(path))
+    text = null_tokens(_read_text(spark, path))
     return _as_readings(text).withColumn("station_code", F.lit(station_code))
 
 

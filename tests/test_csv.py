@@ -34,3 +34,21 @@ def test_export_round_trip_and_replace(spark):
 def test_codes_that_end_in_a_letter_stay_text(spark):
     rows = spark.createDataFrame([("12D", "1.5", "3", "-1e3"), ("7F", None, "4", "inf")], "a string, b string, c string, d string")
     assert infer_types(rows) == {"a": "string", "b": "double", "c": "bigint", "d": "double"}
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,note\n" + "".join(f'{i},"made up, {i}"\n' for i in range(5000)))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        df = read_csv_inferred(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 2
+        assert sorted(map(tuple, df.collect())) == [(i, f"made up, {i}") for i in range(5000)]
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_line_breaks_in_fields_are_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n2,"a ""word"""\n')
+    assert sorted(map(tuple, read_csv_inferred(spark, str(tmp_path)).collect())) == [(1, "two\nlines"), (2, 'a "word"')]

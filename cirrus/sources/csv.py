@@ -53,21 +53,15 @@ NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))\s*$"
 
 def infer_types(df: DataFrame) -> dict[str, str]:
     """``bigint``, ``double`` or ``string`` per text column, from one aggregate."""
-    checks = []
-    for c in df.columns:
-        present = F.col(c).isNotNull()
-        checks.append(F.count_if(present & F.col(c).try_cast("bigint").isNull()).alias(f"{c}\u0000i"))
-        checks.append(F.count_if(present & ~F.col(c).rlike(NUMBER)).alias(f"{c}\u0000d"))
-    row = df.agg(*checks).first()
-    types = {}
-    for c in df.columns:
-        if row[f"{c}\u0000i"] == 0:
-            types[c] = "bigint"
-        elif row[f"{c}\u0000d"] == 0:
-            types[c] = "double"
-        else:
-            types[c] = "string"
-    return types
+    # One field a row: checks of all columns side by side make code that Java is slow to run.
+    fields = df.select(F.posexplode(F.array(*[F.col(c) for c in df.columns])).alias("at", "field"))
+    field = F.col("field")
+    # A failed cast is slow, so text that is plainly no integer isn't cast.
+    whole = ~field.rlike(r"[.:A-Za-z]") & field.try_cast("bigint").isNotNull()
+    kind = F.when(whole, 0).when(field.rlike(NUMBER), 1).otherwise(2)
+    worst = fields.where(field.isNotNull()).groupBy("at").agg(F.max(kind).alias("kind")).collect()
+    kinds = {row["at"]: row["kind"] for row in worst}
+    return {c: ("bigint", "double", "string")[kinds.get(at, 0)] for at, c in enumerate(df.columns)}
 
 
 def read_csv_inferred(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFrame:

@@ -24,29 +24,35 @@ MAX_FILE_AGE = "36500d"
 BATCH_BYTES = 256 * 1024**2
 
 
+def _limit(files_per_batch: int | None) -> tuple[str, int]:
+    return ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def observation_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw readings from Parquet files dropped into ``folder`` (searched recursively).
 
     A micro-batch takes ``files_per_batch`` files, or by default files of ``BATCH_BYTES`` in all.
     """
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(OBSERVATION_SCHEMA)
-        .option(*limit)
+        .option(*_limit(files_per_batch))
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
     )
 
 
-def archive_stream(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
-    """Zip deliveries dropped into ``folder``: archive_name, landed_at, content."""
+def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Zip deliveries dropped into ``folder``: archive_name, landed_at, content.
+
+    Micro-batches are cut as in :func:`observation_stream`.
+    """
     raw = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", "*.zip")
         .option("maxFileAge", MAX_FILE_AGE)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*_limit(files_per_batch))
         .load(folder)
     )
     return raw.select(

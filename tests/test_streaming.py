@@ -8,13 +8,14 @@ import os
 import random
 import tempfile
 import time
+import zipfile
 
 import pytest
 
 from cirrus.sinks.versions import VersionedFolder
 from cirrus.streaming import jobs
 from cirrus.streaming.late import late_data_daily_means
-from cirrus.streaming.sources import observation_stream
+from cirrus.streaming.sources import archive_stream, observation_stream
 from tests.fixtures import SEVEN, observations, reading
 
 
@@ -72,6 +73,23 @@ def test_daily_means_across_restart(spark):
     assert sorted(r["count"] for r in written) == [1, 2]
 
 
+def test_monthly_means_across_restart_with_one_task_per_core(spark):
+    root = tempfile.mkdtemp(prefix="cirrus-stream-")
+    shuffled, cores = "spark.sql.shuffle.partitions", max(8, spark.sparkContext.defaultParallelism)
+    before = spark.conf.get(shuffled)
+    for i, rows in enumerate((SEVEN[:3], SEVEN[3:] + SEVEN[:3])):
+        drop(spark, rows, f"{root}/landing/d{i}")
+        spark.conf.set(shuffled, 5 * cores)
+        try:
+            query = jobs.maintain(jobs.monthly_means_stream, observation_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt")
+        finally:
+            spark.conf.set(shuffled, before)
+        for progress in query.recentProgress:
+            assert all(operator["numShufflePartitions"] == cores for operator in progress["stateOperators"])
+    months = jobs.latest_rows(spark, f"{root}/out", ["station_code", "year", "month"])
+    assert sorted((r["year"], r["month"], r["readings"]) for r in months.collect()) == [(2019, 12, 1), (2020, 1, 4)]
+
+
 def test_late_readings_are_diverted_and_days_close_once(spark):
 
     root = tempfile.mkdtemp(prefix="cirrus-late-")
@@ -194,3 +212,14 @@ def test_silences_do_not_depend_on_batches_and_are_raised_while_they_last(spark,
                 assert ("A", at(4), None) in {tuple(r) for r in silences(spark, folder).collect()}
             start = end
         assert {tuple(r) for r in silences(spark, folder).collect()} == want
+
+
+def test_small_archives_share_a_batch(spark, tmp_path):
+    # Made-up deliveries of one reading each.
+    for i in range(6):
+        with zipfile.ZipFile(tmp_path / f"d{i}.zip", "w") as made:
+            made.writestr("WS1/2020-01.csv", f"Formatted Date,Summary\n2020-01-0{i + 1} 00:00:00.000 +0000,Clear\n")
+    root = tempfile.mkdtemp(prefix="cirrus-stream-")
+    query = jobs.land_archives(archive_stream(spark, str(tmp_path)), f"{root}/landed", f"{root}/ckpt")
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [6]
+    assert spark.read.parquet(f"{root}/landed").count() == 6

@@ -31,12 +31,14 @@ def hourly_series(df: DataFrame, ts: str, measures: Sequence[str], key: str, rea
     hours = hours.select(key, ts, *[F.lit(None).cast("double").alias(m) for m in measures], "_day", F.lit(True).alias("_hour"))
 
     day = Window.partitionBy(key, "_day").orderBy(ts)
-    until, since = day.rangeBetween(Window.unboundedPreceding, 0), day.rangeBetween(0, Window.unboundedFollowing)
+    # Looking back from the day's end, as a frame that reaches to it is read anew for each row.
+    back = Window.partitionBy(key, "_day").orderBy(F.desc(ts))
+    until, since = (side.rangeBetween(Window.unboundedPreceding, 0) for side in (day, back))
     sides = {}
     for m in measures:
         point = F.when(F.col(m).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(m).alias("v")))
         sides[f"_before_{m}"] = F.last(point, ignorenulls=True).over(until)
-        sides[f"_after_{m}"] = F.first(point, ignorenulls=True).over(since)
+        sides[f"_after_{m}"] = F.last(point, ignorenulls=True).over(since)
     known = readings.unionByName(hours).withColumns(sides).where("_hour")
 
     def value(m: str):

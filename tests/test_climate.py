@@ -32,6 +32,12 @@ def test_hours_run_on_over_midnight(spark):
     assert [r["x"] for r in series.orderBy("observed_hour").collect()] == [0.0, 1.0, 2.0, 3.0]
 
 
+def test_no_frame_of_the_hourly_series_reaches_to_the_end(spark, capsys):
+    hourly_series(spark.createDataFrame([("A", at(1), 1.0)], "k string, t timestamp_ntz, x double"), "t", ["x"], "k").explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_month_levels_equal_a_plain_least_squares_fit(spark):
     made = np.random.default_rng(5)
     rows = [(f"S{s}", 2010 + m // 12, m % 12 + 1, float(made.normal(s, 3))) for s in range(9) for m in range(20) if made.random() < 0.4]

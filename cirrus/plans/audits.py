@@ -38,14 +38,19 @@ FROM observations WHERE {q.STATION} NOT IN (SELECT {q.STATION} FROM stations) GR
 
 
 def conflicting_instants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station instants reported by two or more source records, with temperature spread."""
+    """Station instants reported by two or more source records, with temperature spread.
+
+    Rows are dealt out by instant before they are grouped: as nearly every row is a group of
+    its own, grouping them in each input task first would only fill its memory.
+    """
     obs = _obs(spark, data_dir).select(
         station_key("station_code").alias("station_code"),
         parse_utc("formatted_date").alias("observed_at"),
         "obs_id",
         nan_to_null("temperature_c").alias("t"),
     ).where(F.col("observed_at").isNotNull())
-    per_record = obs.groupBy("station_code", "observed_at", "obs_id").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    dealt = obs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "station_code", "observed_at")
+    per_record = dealt.groupBy("station_code", "observed_at", "obs_id").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     out = per_record.groupBy("station_code", "observed_at").agg(
         F.count(F.lit(1)).alias("records"), F.min("lo").alias("min_temperature_c"), F.max("hi").alias("max_temperature_c")
     )

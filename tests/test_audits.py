@@ -35,6 +35,12 @@ def test_instants_with_two_records(spark, folder):
     assert rows_of(audits.conflicting_instants(spark, folder)) == [("WS0000001", dt.datetime(2020, 1, 1, 12), 2, 4.0, 6.5)]
 
 
+def test_instants_are_dealt_out_once_before_they_are_grouped(spark, folder, capsys):
+    audits.conflicting_instants(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_repeated_deliveries(spark, folder):
     assert rows_of(audits.delivery_duplicates(spark, folder)) == [("WS0000001", 8, 7, 1, 7), ("WS0000009", 1, 1, 0, 1)]
 

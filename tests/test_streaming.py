@@ -58,6 +58,18 @@ def test_state_has_no_more_partitions_than_cores(spark):
         assert len([p for p in os.listdir(f"{root}/ckpt/state/{operator}") if p.isdigit()]) == cores
 
 
+def test_alerts_come_once_and_only_they_are_remembered(spark):
+    root = tempfile.mkdtemp(prefix="cirrus-stream-")
+    broken = [reading(i, "2020-01-01 12:00:00.000 +0000", "rain", 99.0, 0.0, h, 1.0, 1.0, 1.0) for i, h in ((50, 0.5), (51, 2.0))]
+    for i, rows in enumerate((SEVEN + broken[:1], broken + broken)):
+        drop(spark, rows, f"{root}/landing/d{i}")
+        query = jobs.land_alerts(observation_stream(spark, f"{root}/landing"), f"{root}/alerts", f"{root}/ckpt")
+        seen = [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]]
+        assert seen == [1]
+    alerts = sorted((r["obs_id"], r["reason"]) for r in spark.read.parquet(f"{root}/alerts").collect())
+    assert alerts == [(50, "temperature_range"), (51, "humidity_range"), (51, "temperature_range")]
+
+
 def test_daily_means_across_restart(spark):
     root = tempfile.mkdtemp(prefix="cirrus-stream-")
     landing = os.path.join(root, "landing")

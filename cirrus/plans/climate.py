@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cirrus.functions.text import nan_to_null
 from cirrus.models.forecast import forecast_next_day
 from cirrus.operators.enrich import registration_as_of
-from cirrus.operators.joins import written
 from cirrus.operators.levels import month_levels
 from cirrus.operators.places import EARTH_KM, pairs_within
 from cirrus.operators.series import hourly_series
@@ -142,24 +141,15 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
     means = stored_daily_means(spark, data_dir).where(F.col("avg_temperature_c").isNotNull())
     means = means.select("station_code", "formatted_date", "avg_temperature_c")
     placed = registration_as_of(means, read_table(spark, data_dir, "stations"), attributes=("station_id", "latitude", "longitude"))
-    placed, _ = written(placed.where("latitude IS NOT NULL AND longitude IS NOT NULL"), "placed", rows=F.count(F.lit(1)))
-    place = ["station_code", "latitude", "longitude"]
-    # Distances are taken once between places, not once a day.
-    near = pairs_within(placed.select(*place).distinct(), "station_code", NEIGHBOUR_KM)
-    others = placed.select(*[F.col(c).alias(f"other_{c}") for c in place], "formatted_date", F.col("avg_temperature_c").alias("t"))
-    around = (
-        placed.join(near, place)
-        .join(others, ["formatted_date", *[f"other_{c}" for c in place]])
-        .groupBy("station_code", "formatted_date")
-        .agg(F.count(F.lit(1)).alias("neighbours"), F.median("t").alias("neighbour_temperature_c"))
-    )
-    return placed.join(around, ["station_code", "formatted_date"], "left").select(
+    placed = placed.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    around = pairs_within(placed, "station_code", NEIGHBOUR_KM, median_of="avg_temperature_c", on=["formatted_date"])
+    return around.select(
         "station_code",
         "formatted_date",
         "avg_temperature_c",
-        F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"),
-        "neighbour_temperature_c",
-        F.round(F.col("avg_temperature_c") - F.col("neighbour_temperature_c"), 6).alias("difference_c"),
+        F.col("near").alias("neighbours"),
+        F.col("near_median").alias("neighbour_temperature_c"),
+        F.round(F.col("avg_temperature_c") - F.col("near_median"), 6).alias("difference_c"),
     )
 
 

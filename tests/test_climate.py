@@ -106,3 +106,24 @@ def test_load_audit_names_what_differs(spark, tmp_path):
     spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/loaded_daily.parquet")
     got = {r["formatted_date"].day: (r["loaded_rows"], r["status"], r["changed_columns"]) for r in audits.loaded_daily_audit(spark, str(tmp_path)).collect()}
     assert got == {1: (2, "changed", ["precip_type", "temperature_c", "avg_temperature_c"]), 2: (1, "same", []), 3: (0, "missing", []), 4: (1, "unsupported", [])}
+
+
+def test_rows_are_compared_with_the_median_near_them_without_listing_pairs(spark, capsys):
+    made = np.random.default_rng(3)
+    rows = [(f"S{s}", d, float(made.uniform(44, 50)), float(made.uniform(-4, 4)), round(float(made.normal(9, 5)), 1)) for s in range(60) for d in range(3)]
+    rows += [("P", 1, 89.9, 0.0, 1.0), ("Q", 1, 89.9, 180.0, 2.0), ("Q", 2, 89.9, 180.0, 3.0), ("S0", 0, 47.0, 0.0, 5.0)]
+    given = spark.createDataFrame(rows, "k string, d int, latitude double, longitude double, t double")
+    found = pairs_within(given, "k", 150.0, median_of="t", on=["d"])
+    got = sorted((r["k"], r["d"], r["t"], r["near"], r["near_median"]) for r in found.collect())
+
+    def km(a, b):
+        (la, lo), (lb, mo) = np.radians(a[2:4]), np.radians(b[2:4])
+        return 2 * 6371 * np.arcsin(np.sqrt(np.sin((lb - la) / 2) ** 2 + np.cos(la) * np.cos(lb) * np.sin((mo - lo) / 2) ** 2))
+
+    want = []
+    for a in rows:
+        near = [b[4] for b in rows if b[0] != a[0] and b[1] == a[1] and km(a, b) <= 150]
+        want.append((a[0], a[1], a[4], len(near), float(np.median(near)) if near else None))
+    assert got == sorted(want) and max(w[3] for w in want) > 3
+    found.explain()
+    assert "Join" not in capsys.readouterr().out

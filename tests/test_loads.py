@@ -141,3 +141,12 @@ def test_merge_of_months_without_ids(spark, tmp_path):
         target.merge(rows(new), ["station_code", "year", "month"])
         found = [(r["station_code"], r["year"], r["month"], r["temperature_c"]) for r in target.read().collect()]
         assert sorted(found, key=str) == sorted([*new, *old[2:]], key=str)
+
+
+def test_a_run_started_again_goes_on_from_its_stages(spark, tmp_path, monkeypatch):
+    targets, calls, clean = WeatherTargets(spark, str(tmp_path / "targets")), [], weather.clean_readings
+    monkeypatch.setattr(weather, "clean_readings", lambda *a, **b: calls.append(1) or clean(*a, **b))
+    for run, cleaned in (("a/b", 1), ("a/b", 1), (None, 2)):
+        verdicts = loads.load_passing_stations(spark, observations(spark, SEVEN), targets, str(tmp_path / "run"), run)
+        assert (len(calls), verdicts.count()) == (cleaned, 1)
+    assert targets.daily.read().count() == 2 * 3
